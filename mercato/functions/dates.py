@@ -36,3 +36,21 @@ def iso_week(ts: Column) -> Column:
 
 def day_text(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd")
+
+
+# The same parsing rule in DuckDB SQL, for checking the Spark expression against an
+# independent engine: {col} is the text column.
+UNICODE_SPACES_SQL = ("chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(32)||chr(133)||chr(160)"
+                      "||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)"
+                      "||chr(8197)||chr(8198)||chr(8199)||chr(8200)||chr(8201)||chr(8202)"
+                      "||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288)")
+PARSED_TS_SQL = (
+    "(CASE WHEN regexp_full_match(trim({col}, " + UNICODE_SPACES_SQL + "), "
+    "'\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}([+-]\\d{{2}}:\\d{{2}})?') "
+    "THEN try_strptime(substr(trim({col}, " + UNICODE_SPACES_SQL + "), 1, 10) || ' ' || "
+    "substr(trim({col}, " + UNICODE_SPACES_SQL + "), 12, 8), '%Y-%m-%d %H:%M:%S') "
+    "WHEN regexp_full_match(trim({col}, " + UNICODE_SPACES_SQL + "), "
+    "'\\d{{4}}-\\d{{2}}-\\d{{2}}([+-]\\d{{2}}:\\d{{2}})?') "
+    "THEN try_strptime(substr(trim({col}, " + UNICODE_SPACES_SQL + "), 1, 10), '%Y-%m-%d') "
+    "WHEN regexp_full_match(trim({col}, " + UNICODE_SPACES_SQL + "), '\\d{{8}}') "
+    "THEN try_strptime(trim({col}, " + UNICODE_SPACES_SQL + "), '%Y%m%d') END)")

@@ -72,3 +72,18 @@ def labels_array(flags: dict[str, Column]) -> Column:
     """Sorted array of the labels whose flag is true (empty when none)."""
     labels = sorted(flags)
     return F.array_compact(F.array(*[F.when(flags[l], F.lit(l)) for l in labels]))
+
+
+def labels_sql(category: str = "category_name", name: str = "product_name",
+               category_rules=CATEGORY_RULES, name_rules=NAME_RULES) -> str:
+    """The label rules as a DuckDB list expression, for checking against another engine."""
+    folded = f"lower(strip_accents({name}))"
+    cases = []
+    for label, needles in category_rules:
+        for n in needles:
+            cases.append(f"CASE WHEN contains({category}, '{n}') THEN '{label}' END")
+    for label, patterns in name_rules:
+        for p in patterns:
+            cases.append(f"CASE WHEN regexp_matches({folded}, '{p}') THEN '{label}' END")
+    return ("list_sort(list_distinct(list_filter([" + ", ".join(cases)
+            + "], lambda x: x IS NOT NULL)))")

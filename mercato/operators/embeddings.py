@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,9 @@ Encoder = Callable[[Sequence[str | None]], np.ndarray]
 
 _TOKEN = re.compile(r"\w+", re.UNICODE)
 
+# Python workers need only numpy, pandas and xxhash: this module travels with the UDF.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class HashingEncoder:
     """Deterministic offline encoder: signed feature hashing of word unigrams and

@@ -106,13 +106,22 @@ def append_daily_snapshots(spark: SparkSession, path: str, sheet: DataFrame,
 
 
 def product_relations(products: DataFrame) -> DataFrame:
-    """ERP products with template, category and first tag decoded from their texts."""
-    return products.withColumns({
-        "template_id": relation_id(F.col("product_tmpl_id"), 0),
-        "category_id": relation_id(F.col("categ_id"), 0),
-        "category": relation_name(F.col("categ_id"), 1),
-        "tag": relation_id(F.col("all_product_tag_ids"), 0),
-    })
+    """ERP products with template, category and first tag decoded from their texts.
+
+    Only the relations whose text column is present are decoded.
+    """
+    decoders = {
+        "product_tmpl_id": {"template_id": lambda c: relation_id(c, 0)},
+        "categ_id": {"category_id": lambda c: relation_id(c, 0),
+                     "category": lambda c: relation_name(c, 1)},
+        "all_product_tag_ids": {"tag": lambda c: relation_id(c, 0)},
+    }
+    cols = {}
+    for source, outputs in decoders.items():
+        if source in products.columns:
+            for name, fn in outputs.items():
+                cols[name] = fn(F.col(source))
+    return products.withColumns(cols)
 
 
 def stock_with_category(stock: DataFrame, products: DataFrame) -> DataFrame:

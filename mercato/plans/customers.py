@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.functions.labels import labels_sql
 from mercato.operators import customers as ops
 from mercato.session import new_run_dir
 from mercato.sources.files import csv_overwrite
@@ -106,3 +107,111 @@ def customer_segments(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
     mean = classified.select(F.avg("Avg_Ticket")).first()[0]
     log.info("customer_segments pareto cut-off=%s mean ticket=%s", cut, mean)
     return spark.read.parquet(f"{out}/segments")
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
+VALID_STORE_ORDERS_SQL = f"""
+SELECT o.id_order, o.id_customer, o.date_add, o.total_products, c.email
+FROM store_orders o JOIN store_customers c USING (id_customer)
+WHERE o.valid = 1 AND (c.email IS NULL OR c.email <> '{ops.HOUSE_EMAILS[0]}')
+"""
+
+CUSTOMER_ORDER_LINES_SQL = """
+SELECT o.id_order, o.id_customer, o.date_add, o.total_products, c.firstname, c.lastname,
+       c.email, k.product_name, k.category_name
+FROM store_orders o JOIN store_customers c USING (id_customer) JOIN store_carts k USING (id_order)
+WHERE o.valid = 1
+"""
+
+_VALID_LINES = f"""
+SELECT * FROM ({CUSTOMER_ORDER_LINES_SQL})
+WHERE email IS NULL OR email <> '{ops.HOUSE_EMAILS[0]}'
+"""
+
+DAYS_BETWEEN_ORDERS_SQL = f"""
+SELECT id_customer, id_order, date_add, product_name,
+       CAST(floor((epoch(date_add) - epoch(lag(date_add) OVER (
+           PARTITION BY id_customer ORDER BY date_add, id_order NULLS FIRST,
+           product_name NULLS FIRST, category_name NULLS FIRST))) / 86400) AS INT)
+       AS days_between_orders
+FROM ({_VALID_LINES})
+"""
+
+_RECENCY = ("CASE " + " ".join(
+    f"WHEN {{col}} >= TIMESTAMP '{AS_OF}' - INTERVAL '{int(d * 24)} hours' THEN '{label}'"
+    for d, label in ops.RECENCY_BUCKETS) + f" ELSE '{ops.RECENCY_OLDEST}' END")
+
+RECENCY_BUCKET_SQL = f"""
+SELECT id_customer, max(date_add) AS last_purchase_at,
+       {_RECENCY.format(col='max(date_add)')} AS Last_Purchase
+FROM ({_VALID_LINES}) GROUP BY id_customer
+"""
+
+PURCHASE_LABELS_SQL = f"""
+SELECT id_order, product_name, category_name, {labels_sql()} AS labels FROM store_carts
+"""
+
+CUSTOMER_SUMMARY_SQL = f"""
+WITH v AS (SELECT *, {labels_sql()} AS labels FROM ({_VALID_LINES})),
+g AS (SELECT *, CAST(floor((epoch(date_add) - epoch(lag(date_add) OVER (
+          PARTITION BY id_customer ORDER BY date_add))) / 86400) AS INT) AS gap FROM v),
+s AS (
+  SELECT id_customer, avg(gap) AS Avg_Days_Between_Orders, min(gap) AS Min_Days_Between_Orders,
+         max(gap) AS Max_Days_Between_Orders, count(DISTINCT id_order) AS Num_Orders,
+         to_json(list_sort(list_distinct(flatten(list(labels))))) AS Labels,
+         {_RECENCY.format(col='max(date_add)')} AS Last_Purchase,
+         any_value(firstname) AS firstname, any_value(lastname) AS lastname,
+         any_value(email) AS email, avg(CAST(total_products AS DOUBLE)) AS Avg_Ticket
+  FROM g GROUP BY id_customer)
+SELECT *, Avg_Ticket * Num_Orders AS monetary FROM s
+"""
+
+CUSTOMER_LABELS_SQL = f"""
+SELECT id_customer, Labels FROM ({CUSTOMER_SUMMARY_SQL})
+"""
+
+AVERAGE_TICKET_SQL = f"""
+SELECT id_customer, Avg_Ticket FROM ({CUSTOMER_SUMMARY_SQL})
+"""
+
+PARETO_CLASS_SQL = f"""
+WITH s AS ({CUSTOMER_SUMMARY_SQL}),
+r AS (SELECT id_customer, monetary,
+             coalesce(sum(monetary) OVER (ORDER BY monetary DESC NULLS LAST, id_customer
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)
+             AS cumulative_monetary FROM s)
+SELECT *, CASE WHEN monetary IS NOT NULL
+               AND cumulative_monetary <= {ops.PARETO_SHARE} * (SELECT sum(monetary) FROM s)
+          THEN 'high_monetary' ELSE 'low_monetary' END AS monetary_classification
+FROM r
+"""
+
+TICKET_CLASS_SQL = f"""
+WITH s AS ({CUSTOMER_SUMMARY_SQL})
+SELECT id_customer, Avg_Ticket,
+       CASE WHEN Avg_Ticket >= (SELECT avg(Avg_Ticket) FROM s) THEN 'high_ticket'
+            ELSE 'low_ticket' END AS ticket_classification
+FROM s
+"""
+
+SEGMENT_COUNTS_SQL = f"""
+WITH s AS ({CUSTOMER_SUMMARY_SQL}),
+p AS ({PARETO_CLASS_SQL}), t AS ({TICKET_CLASS_SQL})
+SELECT s.Last_Purchase, t.ticket_classification, p.monetary_classification,
+       count(*) AS customers, sum(s.Num_Orders) AS orders
+FROM s JOIN p USING (id_customer) JOIN t USING (id_customer) GROUP BY ALL
+"""
+
+SORTED_REPORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY monetary DESC NULLS LAST, id_customer) AS position,
+       id_customer, monetary
+FROM ({CUSTOMER_SUMMARY_SQL})
+"""
+
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH s AS ({CUSTOMER_SUMMARY_SQL}),
+p AS ({PARETO_CLASS_SQL}), t AS ({TICKET_CLASS_SQL})
+SELECT s.email, s.firstname, s.lastname, s.Num_Orders, s.Labels, s.Last_Purchase,
+       t.ticket_classification, p.monetary_classification
+FROM s JOIN p USING (id_customer) JOIN t USING (id_customer)
+"""

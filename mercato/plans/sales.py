@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.functions.dates import PARSED_TS_SQL
 from mercato.operators import sales as ops
 from mercato.schemas import LEDGER_NAMES, TABLES
 from mercato.session import new_run_dir
@@ -186,3 +187,79 @@ def erp_lines_stream_ledger(spark: SparkSession, root: str) -> DataFrame:
     ingest.ingest_ledger_lines(spark, root, headers, f"{run}/ledger", f"{run}/checkpoint",
                                TABLES["erp_order_lines"], pattern="erp_order_lines.parquet")
     return spark.read.parquet(f"{run}/ledger").select(*LEDGER_NAMES)
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
+_TS = PARSED_TS_SQL.format(col="issuedDate")
+
+ERP_LEDGER_SQL = """
+SELECT o.salesInvoiceId, 'Factura' AS doctype_name, o.docnumber, o.customer_customerid,
+       o.customer_name, o.customer_vatid, o.salesman_name, CAST(NULL AS VARCHAR) AS term_name,
+       CAST(NULL AS VARCHAR) AS warehouse_name, o.totals_net, o.totals_vat, o.total_total,
+       l.items_product_description, l.items_product_sku, l.items_quantity, l.items_unitPrice,
+       o.issuedDate, o.sales_channel
+FROM erp_orders o JOIN erp_order_lines l ON l.sale_order = o.docnumber
+"""
+
+UNIFIED_LEDGER_SQL = f"""
+SELECT * FROM (SELECT DISTINCT * FROM legacy_invoice_lines)
+UNION ALL BY NAME ({ERP_LEDGER_SQL})
+"""
+
+UNION_SOURCES_SQL = f"SELECT * FROM legacy_invoice_lines UNION ALL BY NAME ({ERP_LEDGER_SQL})"
+
+DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM legacy_invoice_lines"
+
+LEGACY_REFRESH_SQL = f"""
+SELECT DISTINCT * FROM legacy_invoice_lines WHERE issuedDate < '{LEGACY_CUTOFF}'
+UNION ALL
+SELECT * FROM legacy_invoice_lines f WHERE f.salesInvoiceId NOT IN
+  (SELECT salesInvoiceId FROM legacy_invoice_lines WHERE issuedDate < '{LEGACY_CUTOFF}')
+"""
+
+QUARANTINE_DATES_SQL = f"""
+SELECT salesInvoiceId, docnumber, issuedDate FROM erp_orders WHERE {_TS} IS NULL
+"""
+
+CALENDAR_PARTS_SQL = f"""
+SELECT salesInvoiceId, ts AS issued_ts, CAST(year(ts) AS INT) AS year,
+       CAST(month(ts) AS INT) AS month, CAST(weekofyear(ts) AS INT) AS week,
+       strftime(ts, '%Y-%m-%d') AS day
+FROM (SELECT salesInvoiceId, {_TS} AS ts FROM erp_orders) WHERE ts IS NOT NULL
+"""
+
+SKU_SALES_LONG_SQL = f"""
+WITH d AS (SELECT items_product_sku, items_quantity, {_TS} AS ts FROM legacy_invoice_lines),
+k AS (SELECT items_product_sku, CAST(year(ts) AS INT) AS year, CAST(weekofyear(ts) AS INT) AS w,
+             CAST(month(ts) AS INT) AS m, items_quantity
+      FROM d WHERE ts IS NOT NULL AND items_product_sku IS NOT NULL)
+SELECT items_product_sku, year, 'week' AS grain, w AS period,
+       CAST(sum(items_quantity) AS DECIMAL(18,4)) AS quantity FROM k GROUP BY ALL
+UNION ALL
+SELECT items_product_sku, year, 'month', m, CAST(sum(items_quantity) AS DECIMAL(18,4))
+FROM k GROUP BY items_product_sku, year, m
+"""
+
+MONTHLY_SALES_BY_CHANNEL_SQL = f"""
+WITH u AS ({UNIFIED_LEDGER_SQL}),
+d AS (SELECT *, {_TS} AS ts FROM u)
+SELECT CAST(year(ts) AS INT) AS year, CAST(month(ts) AS INT) AS month, sales_channel,
+       CAST(sum(items_quantity) AS DECIMAL(18,4)) AS quantity,
+       CAST(sum(items_quantity * items_unitPrice) AS DECIMAL(38,6)) AS revenue,
+       count(DISTINCT docnumber) AS documents
+FROM d WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+SALES_INCREMENTAL_LOAD_SQL = f"""
+WITH h AS (SELECT *, {_TS} AS ts FROM erp_orders),
+k AS (SELECT max(salesInvoiceId) AS k FROM h
+      WHERE ts IS NOT NULL AND ts < TIMESTAMP '{INCREMENTAL_CUTOFF}'),
+led AS (SELECT * REPLACE (strftime({_TS}, '%Y-%m-%d') AS issuedDate) FROM ({ERP_LEDGER_SQL})
+        WHERE {_TS} IS NOT NULL),
+hist AS (SELECT * FROM led WHERE salesInvoiceId <= (SELECT k FROM k)),
+hw AS (SELECT max(CAST(issuedDate AS DATE)) AS h FROM hist),
+added AS (SELECT * FROM led WHERE salesInvoiceId > (SELECT k FROM k)
+          AND CAST(issuedDate AS DATE) > (SELECT h FROM hw)
+          AND CAST(issuedDate AS DATE) <= DATE '{INCREMENTAL_AS_OF}')
+SELECT DISTINCT * FROM (SELECT * FROM hist UNION ALL SELECT * FROM added)
+"""

@@ -26,11 +26,11 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     cols = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            cols.append(F.to_json(F.col(field.name)).alias(field.name))
+            cols.append(F.to_json(F.col(f"`{field.name}`")).alias(field.name))
         elif isinstance(field.dataType, T.NullType):
-            cols.append(F.col(field.name).cast("string").alias(field.name))
+            cols.append(F.col(f"`{field.name}`").cast("string").alias(field.name))
         else:
-            cols.append(F.col(field.name))
+            cols.append(F.col(f"`{field.name}`"))
     return df.select(*cols)
 
 
