@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.labels import CATEGORY_RULES, NAME_RULES, label_flags, labels_array
 from mercato.operators.ranking import ordered_running
+from mercato.session import materialize
 
 # The shop's own house account, whose orders are not customer behaviour.
 HOUSE_EMAILS = ["ventas@tienda-ejemplo.example"]
@@ -204,8 +205,12 @@ SEGMENT_COLUMNS = ["email", "firstname", "lastname", "Num_Orders", "Labels", "La
 
 
 def classify_customers(summary: DataFrame, share: float = PARETO_SHARE) -> DataFrame:
-    """Summary rows with both classifications, computed in one pass without joins."""
-    return ticket_class(pareto_class(summary, share))
+    """Summary rows with both classifications, computed without joins.
+
+    The summary is checkpointed once: the value total, the ranged running sum and the
+    mean ticket all read it instead of recomputing the joins and windows behind it.
+    """
+    return ticket_class(pareto_class(materialize(summary, "customer_summary"), share))
 
 
 def segment_counts(classified: DataFrame) -> DataFrame:

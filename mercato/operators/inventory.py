@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.relations import relation_id, relation_name
 from mercato.schemas import MONEY, QTY
-from mercato.session import path_exists
+from mercato.session import materialize, path_exists
 
 # Warehouse names abbreviated inside ERP location paths.
 LOCATION_ABBREVIATIONS: list[tuple[str, str]] = [
@@ -98,7 +98,7 @@ def append_daily_snapshots(spark: SparkSession, path: str, sheet: DataFrame,
     rows = snapshot_rows(sheet, warehouses, as_of)
     exists = path_exists(spark, path)
     history = spark.read.parquet(path) if exists else None
-    merged = merge_snapshot(history, rows, replace_day).checkpoint(eager=True)
+    merged = materialize(merge_snapshot(history, rows, replace_day), "stock_snapshot")
     writer = merged.write.partitionBy("date")
     if exists:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

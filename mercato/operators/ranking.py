@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.session import materialize
+
 ACCUMULATOR = "decimal(38,9)"
 
 
@@ -26,8 +28,8 @@ def ordered_running(df: DataFrame, order: list[Column], value: str | None = None
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = "_range"
     ranged = df.repartitionByRange(n, *order).withColumn(part, F.spark_partition_id())
-    # Materialise once so both the totals and the rows see the same range boundaries.
-    ranged = ranged.checkpoint(eager=True)
+    # Written once, so the totals and the rows see the same range boundaries.
+    ranged = materialize(ranged, "ranged")
 
     aggs = [F.count(F.lit(1)).alias("_n")]
     if value is not None:

@@ -14,7 +14,7 @@ from mercato.functions.text import strip_unicode
 from mercato.operators import catalog as ops
 from mercato.operators.embeddings import EMBEDDING_DIM, Encoder, encode_column
 from mercato.schemas import CATALOG_COLUMNS, CROSSWALK_COLUMNS
-from mercato.session import new_run_dir
+from mercato.session import materialize, new_run_dir
 from mercato.sources.tables import read_table
 from mercato.sources.versioned import VersionedTable
 
@@ -149,9 +149,9 @@ def sync_pull(table: VersionedTable, pull: DataFrame, encoder: Encoder | None =
         return {"new": n, "changed": 0}
     columns = [c for c in current.columns]
     tagged = ops.classify_changes(incoming, current, html_columns=())
-    merged = tagged.select(
+    merged = materialize(tagged.select(
         *ops.upsert_columns(tagged, columns, incoming_columns=set(incoming.columns)),
-        F.col("_status")).checkpoint(eager=True)
+        F.col("_status")), "catalog_changes")
     encode = merged.filter(F.col("_status").isin(ops.NEW, ops.CHANGED))
     keep = merged.filter(~F.col("_status").isin(ops.NEW, ops.CHANGED))
     encoded = encode.withColumn("embedding", encode_column(F.col("product_key"), encoder, dim))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mercato.operators import catalog as cat
 from mercato.operators import content as ops
 from mercato.operators.embeddings import EMBEDDING_DIM, Encoder, encode_column
-from mercato.session import new_run_dir
+from mercato.session import materialize, new_run_dir
 from mercato.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -31,8 +31,8 @@ def sync_posts(table: VersionedTable, incoming: DataFrame, encoder: Encoder | No
                                          encode_column(F.col("title"), encoder, dim)))
         return {"new": table.read().count(), "changed": 0}
     tagged = ops.classify_posts(incoming, current)
-    merged = tagged.select(*ops.upsert_posts(tagged, current.columns, set(incoming.columns)),
-                           F.col("_status")).checkpoint(eager=True)
+    merged = materialize(tagged.select(*ops.upsert_posts(tagged, current.columns, set(incoming.columns)),
+                           F.col("_status")), "post_changes")
     todo = F.col("_status").isin(cat.NEW, cat.CHANGED)
     encoded = merged.filter(todo).withColumn(
         "title_embedding", encode_column(F.col("title"), encoder, dim))

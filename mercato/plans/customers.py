@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.labels import labels_sql
 from mercato.operators import customers as ops
-from mercato.session import new_run_dir
+from mercato.session import materialize, new_run_dir
 from mercato.sources.files import csv_overwrite
 from mercato.sources.tables import read_table
 
@@ -98,7 +98,8 @@ def customer_segments(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
     the eight segment columns and logs the Pareto cut-off customer and the mean ticket.
     """
     out = new_run_dir(spark, "customer_segments")
-    classified = ops.classify_customers(_summary(spark, root, as_of)).checkpoint()
+    classified = materialize(ops.classify_customers(_summary(spark, root, as_of)),
+                             "customer_classes")
     segments = classified.select(*ops.SEGMENT_COLUMNS)
     csv_overwrite(segments, f"{out}/segments_csv")
     segments.write.mode("overwrite").parquet(f"{out}/segments")

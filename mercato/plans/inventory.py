@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import inventory as ops
 from mercato.schemas import TABLES
-from mercato.session import new_run_dir
+from mercato.session import materialize, new_run_dir
 from mercato.sources.tables import read_table
 from mercato.streaming import ingest
 
@@ -26,7 +26,7 @@ def stock_by_location(spark: SparkSession, root: str) -> DataFrame:
     location) and return its long form."""
     quants = read_table(spark, root, "stock_quants",
                         ["internal_reference", "product_id", "tags", "location", "quantity"])
-    long = ops.stock_by_location(quants).checkpoint()
+    long = materialize(ops.stock_by_location(quants), "stock_by_location")
     out = new_run_dir(spark, "stock_by_location")
     ops.location_matrix(long).write.mode("overwrite").parquet(f"{out}/matrix")
     return long

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mercato.functions.dates import PARSED_TS_SQL
 from mercato.operators import sales as ops
 from mercato.schemas import LEDGER_NAMES, TABLES
-from mercato.session import new_run_dir
+from mercato.session import materialize, new_run_dir
 from mercato.sources.tables import read_table
 from mercato.streaming import ingest
 
@@ -167,7 +167,8 @@ def sku_sales_matrices(spark: SparkSession, root: str) -> DataFrame:
     lines = _sku_lines(spark, root)
     _, bad = ops.quarantine_dates(lines)
     bad.write.mode("overwrite").parquet(f"{out}/unparsed_dates")
-    periods = ops._sku_periods(lines, "items_product_sku", "items_quantity").checkpoint()
+    periods = materialize(ops._sku_periods(lines, "items_product_sku", "items_quantity"),
+                          "sku_periods")
     weekly, monthly = ops.matrices_from_periods(periods)
     weekly.write.mode("overwrite").parquet(f"{out}/weekly")
     monthly.write.mode("overwrite").parquet(f"{out}/monthly")

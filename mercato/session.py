@@ -7,7 +7,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -109,3 +109,13 @@ def local_path(path: str) -> str:
 def ensure_local_dir(path: str) -> str:
     os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh folder under the shared root and read it
+    back: the plan runs a single time, later uses start from the files, and a lost
+    executor costs a re-read instead of a recomputation of the lineage."""
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, 'stages')}/{label}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
