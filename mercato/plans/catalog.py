@@ -176,3 +176,44 @@ def catalog_sync(spark: SparkSession, root: str, encoder: Encoder | None = None)
     synced = table.read()
     log.info("catalog_sync unmatched=%d", synced.filter(F.col("odoo_id").isNull()).count())
     return synced.select(*CATALOG_COLUMNS, "embedding", *[c for c, _ in CROSSWALK_COLUMNS])
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
+_KEY_SQL = ("CASE WHEN title IS NULL THEN NULL WHEN variant_title IS NULL OR variant_title IN "
+            "('nan', 'None', 'Default Title') THEN title ELSE title || ' - ' || variant_title END")
+_SPACES = (" " + chr(9) + chr(10) + chr(11) + chr(12) + chr(13) + chr(133) + chr(160) + chr(5760)
+           + "".join(chr(c) for c in range(8192, 8203)) + chr(8232) + chr(8233) + chr(8239)
+           + chr(8287) + chr(12288))
+
+PRODUCT_KEY_SQL = f"""
+SELECT DISTINCT variant_id, pulled_at, {_KEY_SQL} AS product_key FROM shop_variants
+"""
+
+NORMALIZE_KEYS_SQL = f"SELECT id, code, trim(code, '{_SPACES}') AS code_key FROM erp_products"
+
+NEW_VARIANTS_SQL = f"""
+WITH latest AS (SELECT DISTINCT * FROM shop_variants
+                WHERE pulled_at = (SELECT max(pulled_at) FROM shop_variants)),
+earliest AS (SELECT DISTINCT variant_id FROM shop_variants
+             WHERE pulled_at = (SELECT min(pulled_at) FROM shop_variants))
+SELECT variant_id, variant_sku, {_KEY_SQL} AS product_key FROM latest
+WHERE variant_id NOT IN (SELECT variant_id FROM earliest)
+"""
+
+SKU_CROSSWALK_SQL = f"""
+WITH latest AS (SELECT DISTINCT variant_id, variant_sku FROM shop_variants
+                WHERE pulled_at = (SELECT max(pulled_at) FROM shop_variants)),
+erp AS (SELECT * FROM (SELECT *, trim(code, '{_SPACES}') AS k,
+                       row_number() OVER (PARTITION BY trim(code, '{_SPACES}') ORDER BY id DESC) AS rn
+                       FROM erp_products WHERE code IS NOT NULL) WHERE rn = 1)
+SELECT v.variant_id, v.variant_sku, e.id AS odoo_id,
+       TRY_CAST(nullif(regexp_extract(e.product_tmpl_id, '^\\[\\s*(-?\\d+)\\s*[,\\]]', 1), '')
+                AS BIGINT) AS odoo_parent_id,
+       e.name AS odoo_name, e.default_code AS odoo_default_code, e.code AS odoo_code,
+       e.barcode AS odoo_barcode, e.is_product_variant AS odoo_is_variant
+FROM latest v LEFT JOIN erp e ON trim(v.variant_sku, '{_SPACES}') = e.k
+"""
+
+MATCHED_SAMPLE_SQL = f"""
+SELECT * FROM ({SKU_CROSSWALK_SQL}) WHERE odoo_id IS NOT NULL ORDER BY variant_id LIMIT 10
+"""

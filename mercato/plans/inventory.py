@@ -124,3 +124,70 @@ def stock_sheet_stream_history(spark: SparkSession, root: str) -> DataFrame:
                                TABLES["pt_stock_days"], PT_COLUMNS,
                                pattern="pt_stock_days.parquet")
     return spark.read.parquet(f"{run}/history")
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
+_CATEGORY_SQL = r"nullif(regexp_extract(categ_id, '^\[\s*[^,\]]+,\s*''([^'']*)''\s*[,\]]', 1), '')"
+_TAG_SQL = r"TRY_CAST(nullif(regexp_extract(all_product_tag_ids, '^\[\s*(-?\d+)\s*[,\]]', 1), '') AS BIGINT)"
+
+ABBREVIATE_LOCATIONS_SQL = """
+SELECT id, location,
+       replace(replace(location, 'Francisco de Villagra', 'FV'), 'Juan Sabaj', 'JS')
+       AS location_short
+FROM stock_quants
+"""
+
+STOCK_BY_LOCATION_SQL = f"""
+SELECT internal_reference, product_id, tags, location_short AS location,
+       CAST(sum(quantity) AS DECIMAL(18,4)) AS quantity
+FROM (SELECT *, replace(replace(location, 'Francisco de Villagra', 'FV'), 'Juan Sabaj', 'JS')
+      AS location_short FROM stock_quants
+      WHERE internal_reference IS NOT NULL AND product_id IS NOT NULL AND tags IS NOT NULL)
+GROUP BY ALL
+"""
+
+PT_STOCK_HISTORY_SQL = """
+SELECT DISTINCT sku, date, fv_stock, melif_stock, fv_ecommerce, fv_ml_stock, js_stock
+FROM pt_stock_days
+"""
+
+MATERIAL_STOCK_HISTORY_SQL = """
+SELECT DISTINCT sku, date, fv_materials, js_materials FROM material_stock_days
+"""
+
+STOCK_WITH_CATEGORY_SQL = f"""
+SELECT s.sku, s.date, s.fv_stock, s.melif_stock, s.fv_ecommerce, s.fv_ml_stock, s.js_stock,
+       p.category
+FROM pt_stock_days s LEFT JOIN (SELECT code, {_CATEGORY_SQL} AS category FROM erp_products) p
+  ON s.sku = p.code
+"""
+
+FILL_MISSING_PRODUCTS_SQL = f"""
+SELECT p.code AS sku, p.category, d.date, 0::DECIMAL(18,4) AS fv_stock,
+       0::DECIMAL(18,4) AS melif_stock, 0::DECIMAL(18,4) AS fv_ecommerce,
+       0::DECIMAL(18,4) AS fv_ml_stock, 0::DECIMAL(18,4) AS js_stock
+FROM (SELECT code, {_CATEGORY_SQL} AS category, {_TAG_SQL} AS tag FROM erp_products) p,
+     (SELECT DISTINCT date FROM pt_stock_days) d
+WHERE p.tag = 1 AND p.code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM pt_stock_days s WHERE s.sku = p.code)
+"""
+
+ACTIVE_SKUS_ONLY_SQL = """
+SELECT * FROM pt_stock_days s WHERE EXISTS (
+  SELECT 1 FROM shop_variants v
+  WHERE v.pulled_at = (SELECT max(pulled_at) FROM shop_variants)
+    AND v.status = 'active' AND v.variant_sku = s.sku)
+"""
+
+STOCKOUT_DAYS_BY_SKU_SQL = """
+WITH h AS (SELECT DISTINCT * FROM pt_stock_days WHERE sku IS NOT NULL),
+l AS (UNPIVOT h ON fv_stock AS 'FV/Stock', melif_stock AS 'MELIF/Stock',
+      fv_ecommerce AS 'FV/E-Commerce', fv_ml_stock AS 'FV/ML/Stock', js_stock AS 'JS/Stock'
+      INTO NAME warehouse VALUE quantity)
+SELECT s.sku, w.warehouse, count(DISTINCT s.date) AS days,
+       count(DISTINCT CASE WHEN l.quantity <= 0 THEN l.date END) AS out_days
+FROM h s CROSS JOIN (SELECT unnest(['FV/Stock', 'MELIF/Stock', 'FV/E-Commerce',
+                                    'FV/ML/Stock', 'JS/Stock']) AS warehouse) w
+LEFT JOIN l ON l.sku = s.sku AND l.date = s.date AND l.warehouse = w.warehouse
+GROUP BY s.sku, w.warehouse
+"""

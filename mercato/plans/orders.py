@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.functions.dates import PARSED_TS_SQL
 from mercato.operators import orders as ops
 from mercato.schemas import TABLES
 from mercato.session import new_run_dir
@@ -72,3 +73,63 @@ def shop_orders_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     ingest.ingest_shop_orders(spark, root, f"{run}/history", f"{run}/checkpoint",
                               TABLES["shop_orders"], pattern=SHOP_ORDERS_FILE)
     return spark.read.parquet(f"{run}/history")
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
+def _note_sql(name: str) -> str:
+    return (f"coalesce(list_filter(note_attributes, lambda n: n.name = '{name}')[-1].value, '')")
+
+
+_CART_SQL = ("'[' || coalesce(array_to_string(list_transform(line_items, lambda x: '{' || "
+             "coalesce(x.sku, 'None') || ', ' || coalesce(CAST(x.quantity AS VARCHAR), 'None')"
+             " || '}'), ''), '') || ']'")
+_ITEMS_SQL = ("CAST(coalesce(list_sum(list_transform(line_items, "
+              "lambda x: coalesce(x.quantity, 0))), 0) AS INT)")
+
+
+def _flat_sql(with_date: bool, source: str = "shop_orders") -> str:
+    date = "coalesce(processed_at, '') AS date, " if with_date else ""
+    return f"""
+SELECT id AS order_id, coalesce(name, '') AS order_number, {date}
+       coalesce(customer.first_name, '') AS customer_name,
+       coalesce(customer.last_name, '') AS customer_last_name,
+       coalesce(customer.email, '') AS email, coalesce(customer.phone, '') AS mobile,
+       coalesce(customer.default_address.address1, '') AS address,
+       coalesce(customer.default_address.city, '') AS comuna,
+       coalesce(customer.default_address.province, '') AS region,
+       coalesce(customer.default_address.zip, '') AS rut,
+       {_note_sql('shoppingcart-tags')} AS document_type,
+       coalesce(shipping_lines[1].title, '') AS delivery_name,
+       coalesce(shipping_lines[1].price, '') AS delivery_amout,
+       coalesce(billing_address.address1, '') AS invoice_address,
+       coalesce(billing_address.zip, '') AS invoice_rut,
+       {_note_sql('razon')} AS invoice_razon, {_note_sql('giro')} AS invoice_giro,
+       coalesce(billing_address.city, '') AS invoice_comuna,
+       coalesce(billing_address.province, '') AS invoice_region,
+       coalesce(payment_gateway_names[1], '') AS payment_method,
+       {_ITEMS_SQL} AS items_number, {_CART_SQL} AS cart
+FROM {source}
+"""
+
+
+FLATTEN_SHOP_ORDERS_SQL = _flat_sql(False)
+SHOP_ORDERS_BACKFILL_SQL = _flat_sql(True, "(SELECT DISTINCT ON (id) * FROM shop_orders)")
+SHOP_ORDERS_STREAM_INGEST_SQL = _flat_sql(False, "(SELECT DISTINCT ON (id) * FROM shop_orders)")
+
+NOTE_ATTRIBUTES_SQL = f"""
+SELECT id AS order_id, {_note_sql('shoppingcart-tags')} AS document_type,
+       {_note_sql('RUT')} AS note_rut, {_note_sql('razon')} AS invoice_razon,
+       {_note_sql('giro')} AS invoice_giro
+FROM shop_orders
+"""
+
+CART_SUMMARY_SQL = f"SELECT id AS order_id, {_ITEMS_SQL} AS items_number, {_CART_SQL} AS cart FROM shop_orders"
+
+SHOP_SKU_WEEKLY_UNITS_SQL = f"""
+WITH o AS (SELECT DISTINCT ON (id) id, {PARSED_TS_SQL.format(col='processed_at')} AS ts,
+                  line_items FROM shop_orders),
+l AS (SELECT id, ts, unnest(line_items) AS li FROM o WHERE ts IS NOT NULL)
+SELECT li.sku AS sku, CAST(year(ts) AS INT) AS year, CAST(weekofyear(ts) AS INT) AS week,
+       CAST(sum(li.quantity) AS BIGINT) AS units, count(DISTINCT id) AS orders
+FROM l WHERE li.sku IS NOT NULL AND li.quantity IS NOT NULL GROUP BY ALL
+"""

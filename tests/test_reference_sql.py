@@ -46,3 +46,41 @@ def test_job_matches_reference_sql(spark, data_dir, tables, job, sql):
     root = os.path.join(data_dir, tables)
     ok, message = rows_match(job(spark, root), duck(root), sql)
     assert ok, message
+
+
+from mercato.plans import catalog, inventory, orders, products
+
+MORE_CASES = [
+    (products.unpack_relations, products.UNPACK_RELATIONS_SQL),
+    (products.resolve_sku, products.RESOLVE_SKU_SQL),
+    (products.product_dimension, products.PRODUCT_DIMENSION_SQL),
+    (inventory.abbreviate_locations, inventory.ABBREVIATE_LOCATIONS_SQL),
+    (inventory.stock_by_location, inventory.STOCK_BY_LOCATION_SQL),
+    (inventory.pt_stock_history, inventory.PT_STOCK_HISTORY_SQL),
+    (inventory.stock_sheet_stream_history, inventory.PT_STOCK_HISTORY_SQL),
+    (inventory.material_stock_history, inventory.MATERIAL_STOCK_HISTORY_SQL),
+    (inventory.stock_with_category, inventory.STOCK_WITH_CATEGORY_SQL),
+    (inventory.fill_missing_products, inventory.FILL_MISSING_PRODUCTS_SQL),
+    (inventory.active_skus_only, inventory.ACTIVE_SKUS_ONLY_SQL),
+    (inventory.stockout_days_by_sku, inventory.STOCKOUT_DAYS_BY_SKU_SQL),
+    (orders.flatten_shop_orders, orders.FLATTEN_SHOP_ORDERS_SQL),
+    (orders.note_attributes, orders.NOTE_ATTRIBUTES_SQL),
+    (orders.cart_summary, orders.CART_SUMMARY_SQL),
+    (orders.shop_orders_backfill, orders.SHOP_ORDERS_BACKFILL_SQL),
+    (orders.shop_order_history, orders.SHOP_ORDERS_BACKFILL_SQL),
+    (orders.shop_orders_stream_ingest, orders.SHOP_ORDERS_STREAM_INGEST_SQL),
+    (orders.shop_sku_weekly_units, orders.SHOP_SKU_WEEKLY_UNITS_SQL),
+    (catalog.product_key, catalog.PRODUCT_KEY_SQL),
+    (catalog.normalize_keys, catalog.NORMALIZE_KEYS_SQL),
+    (catalog.new_variants, catalog.NEW_VARIANTS_SQL),
+    (catalog.sku_crosswalk, catalog.SKU_CROSSWALK_SQL),
+    (catalog.matched_sample, catalog.MATCHED_SAMPLE_SQL),
+]
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_more_jobs_match_reference_sql(spark, data_dir, tables, job, sql):
+    root = os.path.join(data_dir, tables)
+    ok, message = rows_match(job(spark, root), duck(root), sql)
+    assert ok, message
