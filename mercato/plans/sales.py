@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import PARSED_TS_SQL
@@ -43,18 +43,22 @@ def erp_sales_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def erp_sales_full_load(spark: SparkSession, root: str) -> DataFrame:
-    """Full load: write the ERP ledger as a full refresh and report the counts."""
+    """Full load: write the ERP ledger as a full refresh and report the counts.
+
+    Headers, lines and ledger rows are counted by observations during the one write
+    pass, so the report costs no extra scan.
+    """
     out = new_run_dir(spark, "erp_sales_full_load")
-    ledger = _erp_ledger(spark, root)
+    seen = {name: Observation(name) for name in ("headers", "lines", "ledger")}
+    orders = read_table(spark, root, "erp_orders", LEDGER_HEADER_COLUMNS).observe(
+        seen["headers"], F.count(F.lit(1)).alias("rows"))
+    lines = read_table(spark, root, "erp_order_lines", LEDGER_LINE_COLUMNS).observe(
+        seen["lines"], F.count(F.lit(1)).alias("rows"))
+    ledger = ops.sales_lines(orders, lines).observe(seen["ledger"],
+                                                    F.count(F.lit(1)).alias("rows"))
     ledger.write.mode("overwrite").parquet(f"{out}/ledger")
-    written = spark.read.parquet(f"{out}/ledger")
-    counts = {
-        "headers": read_table(spark, root, "erp_orders", ["salesInvoiceId"]).count(),
-        "lines": read_table(spark, root, "erp_order_lines", ["id"]).count(),
-        "ledger": written.count(),
-    }
-    log.info("erp_sales_full_load %s", counts)
-    return written
+    log.info("erp_sales_full_load %s", {k: o.get["rows"] for k, o in seen.items()})
+    return spark.read.parquet(f"{out}/ledger")
 
 
 def union_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -72,14 +76,18 @@ def unified_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Write the unified ledger and report the row counts of each part and the union."""
+    """Write the unified ledger and report the row counts of each part and the union,
+    observed during the write."""
     out = new_run_dir(spark, "sales_ledger")
-    unified_ledger(spark, root).write.mode("overwrite").parquet(f"{out}/ledger")
-    written = spark.read.parquet(f"{out}/ledger")
-    log.info("sales_ledger legacy=%d erp=%d union=%d",
-             ops.dedup_rows(_legacy(spark, root)).count(),
-             _erp_ledger(spark, root).count(), written.count())
-    return written
+    seen = {name: Observation(name) for name in ("legacy", "erp", "union")}
+    legacy = ops.dedup_rows(_legacy(spark, root)).observe(
+        seen["legacy"], F.count(F.lit(1)).alias("rows"))
+    erp = _erp_ledger(spark, root).observe(seen["erp"], F.count(F.lit(1)).alias("rows"))
+    unified = ops.union_sources(legacy, erp).observe(seen["union"],
+                                                     F.count(F.lit(1)).alias("rows"))
+    unified.write.mode("overwrite").parquet(f"{out}/ledger")
+    log.info("sales_ledger %s", {k: o.get["rows"] for k, o in seen.items()})
+    return spark.read.parquet(f"{out}/ledger")
 
 
 def legacy_sales_refresh(spark: SparkSession, root: str, cutoff: str = LEGACY_CUTOFF,
