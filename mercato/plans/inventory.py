@@ -126,6 +126,31 @@ def stock_sheet_stream_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{run}/history")
 
 
+def stock_history(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: write the location matrix and both daily sheet histories, and return
+    the histories in long form: (sheet, sku, date, warehouse, quantity).
+
+    Each history keeps its distinct rows per capture date; the long form names each
+    warehouse column by its location.
+    """
+    run = new_run_dir(spark, "stock_history")
+    quants = read_table(spark, root, "stock_quants",
+                        ["internal_reference", "product_id", "tags", "location", "quantity"])
+    ops.location_matrix(materialize(ops.stock_by_location(quants), "stock_by_location")) \
+        .write.parquet(f"{run}/location_matrix")
+    parts = []
+    for sheet, table, warehouses in (("finished_goods", "pt_stock_days", ops.PT_WAREHOUSES),
+                                     ("materials", "material_stock_days",
+                                      ops.MATERIAL_WAREHOUSES)):
+        path = f"{run}/{sheet}"
+        ops.append_daily_snapshots(spark, path, read_table(spark, root, table), list(warehouses))
+        history = spark.read.parquet(path).select(
+            "sku", "date", *[F.col(c).alias(loc) for c, loc in warehouses.items()])
+        parts.append(history.unpivot(["sku", "date"], list(warehouses.values()), "warehouse",
+                                     "quantity").select(F.lit(sheet).alias("sheet"), "*"))
+    return parts[0].unionByName(parts[1])
+
+
 # Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
 _CATEGORY_SQL = r"nullif(regexp_extract(categ_id, '^\[\s*[^,\]]+,\s*''([^'']*)''\s*[,\]]', 1), '')"
 _TAG_SQL = r"TRY_CAST(nullif(regexp_extract(all_product_tag_ids, '^\[\s*(-?\d+)\s*[,\]]', 1), '') AS BIGINT)"
@@ -191,3 +216,18 @@ FROM h s CROSS JOIN (SELECT unnest(['FV/Stock', 'MELIF/Stock', 'FV/E-Commerce',
 LEFT JOIN l ON l.sku = s.sku AND l.date = s.date AND l.warehouse = w.warehouse
 GROUP BY s.sku, w.warehouse
 """
+
+STOCK_HISTORY_SQL = """
+WITH p AS (SELECT DISTINCT sku, date, fv_stock AS "FV/Stock", melif_stock AS "MELIF/Stock",
+                  fv_ecommerce AS "FV/E-Commerce", fv_ml_stock AS "FV/ML/Stock",
+                  js_stock AS "JS/Stock" FROM pt_stock_days),
+m AS (SELECT DISTINCT sku, date, fv_materials AS "FV/Materias Primas y Envases",
+             js_materials AS "JS/Materia Prima y Envases" FROM material_stock_days),
+pl AS (SELECT * FROM p UNPIVOT INCLUDE NULLS (quantity FOR warehouse IN (
+       "FV/Stock", "MELIF/Stock", "FV/E-Commerce", "FV/ML/Stock", "JS/Stock"))),
+ml AS (SELECT * FROM m UNPIVOT INCLUDE NULLS (quantity FOR warehouse IN (
+       "FV/Materias Primas y Envases", "JS/Materia Prima y Envases")))
+SELECT 'finished_goods' AS sheet, sku, date, warehouse, quantity FROM pl
+UNION ALL
+SELECT 'materials', sku, date, warehouse, quantity FROM ml
+"""

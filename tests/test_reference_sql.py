@@ -63,6 +63,7 @@ MORE_CASES = [
     (inventory.fill_missing_products, inventory.FILL_MISSING_PRODUCTS_SQL),
     (inventory.active_skus_only, inventory.ACTIVE_SKUS_ONLY_SQL),
     (inventory.stockout_days_by_sku, inventory.STOCKOUT_DAYS_BY_SKU_SQL),
+    (inventory.stock_history, inventory.STOCK_HISTORY_SQL),
     (orders.flatten_shop_orders, orders.FLATTEN_SHOP_ORDERS_SQL),
     (orders.note_attributes, orders.NOTE_ATTRIBUTES_SQL),
     (orders.cart_summary, orders.CART_SUMMARY_SQL),
