@@ -119,7 +119,8 @@ def sales_incremental_load(spark: SparkSession, root: str, cutoff: str = INCREME
                                 & (F.col("issued_ts") < F.to_timestamp_ntz(F.lit(cutoff))))
                    .select(F.max("salesInvoiceId")).scalar())
     stored_upto = F.coalesce(F.lit(last_stored), F.lit(-(2 ** 63)).cast("bigint"))
-    ledger = ops.with_day_text(_erp_ledger(spark, root))
+    # The header-line join runs once; history and feed are both read from its output.
+    ledger = materialize(ops.with_day_text(_erp_ledger(spark, root)), "dated_ledger")
     history = ops.dedup_rows(ledger.filter(F.col("salesInvoiceId") <= stored_upto))
     feed = ledger.filter(F.col("salesInvoiceId") > stored_upto)
 
