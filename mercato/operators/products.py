@@ -36,6 +36,8 @@ def bom_enrich(boms: DataFrame, products: DataFrame, tags: DataFrame) -> DataFra
                       F.col("tag").alias("component_tag_id"))
     names = tags.select(F.col("id").alias("component_tag_id"),
                         F.col("name").alias("component_tag_name"))
-    return (boms.join(made, "manufactured_product_id", "left")
-            .join(part, "component_product_id", "left")
-            .join(names, "component_tag_id", "left"))
+    enriched = (boms.join(made, "manufactured_product_id", "left")
+                .join(part, "component_product_id", "left")
+                .join(names, "component_tag_id", "left"))
+    return enriched.select(*boms.columns, "manufactured_product_sku", "component_product_sku",
+                           "component_tag_id", "component_tag_name")
