@@ -106,8 +106,9 @@ def sample_examples(documents: DataFrame, labels: DataFrame, most_examples: int
         "text", F.col("label").cast("int").alias("label"))
 
 
-def with_score(documents: DataFrame, weights: np.ndarray, columns: list[str] | None = None) -> DataFrame:
-    """``columns`` of ``documents`` (all by default) and ``score``, the chance of label 1.
+def with_score(documents: DataFrame, weights: np.ndarray, columns: list[str] | None = None,
+               name: str = "score") -> DataFrame:
+    """``columns`` of ``documents`` (all by default) and ``name``, the chance of label 1.
 
     The score of a whole text is a sparse dot product of its features' shares with the
     weights.  An empty or null text gets what the constant term says.
@@ -129,4 +130,4 @@ def with_score(documents: DataFrame, weights: np.ndarray, columns: list[str] | N
                                                  [*part.schema.names[1:], "score"])
 
     schema = T.StructType([*rows.schema.fields[1:], T.StructField("score", T.DoubleType())])
-    return rows.mapInArrow(run, schema).toDF(*columns, "score")
+    return rows.mapInArrow(run, schema).toDF(*columns, name)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,6 @@ from mercato.llm.pairs import with_block_pairs
 from mercato.session import materialize
 
 BITS = 64
-SPACES = re.compile(rb"[\x20\x09-\x0D]+")
 
 
 def simhash(text: str | None, words: int, seed: int = 42) -> int:
@@ -67,7 +67,7 @@ class Ring:
 
     def chain(self, start: int, length: int) -> int:
         """Mask of ``length`` consecutive segments."""
-        return sum(self.masks[(start + k) % self.count] for k in range(length))
+        return reduce(or_, (self.masks[(start + k) % self.count] for k in range(length)))
 
     def keys(self, fingerprint: str) -> Column:
         """array of struct(start, third, bits), the keys under which a fingerprint is found."""

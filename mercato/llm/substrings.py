@@ -70,7 +70,7 @@ def _seen_before(table: pa.Table) -> pa.Table:
                      "seen": pa.array(bits, pa.binary())})
 
 
-def _keep_rest(width: int, buckets: int, schema: T.StructType):
+def _keep_rest(width: int, buckets: int):
     def run(documents: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(documents, width)
         cuts = block.cuts(buckets)
@@ -93,9 +93,9 @@ def _keep_rest(width: int, buckets: int, schema: T.StructType):
             text = joined.decode("utf-8", "surrogatepass") if spans else documents.column("text")[at].as_py()
             out.append((text, len(words), len(words) - len(kept), sha256(joined).hexdigest(),
                         [{"start": a, "length": b - a} for a, b in spans]))
-        carried = documents.select(schema.names[:-5]).take(block.order)
+        carried = documents.select(["doc_id", "carried"]).take(block.order)
         added = [pa.array(c, t) for c, t in zip(zip(*out), _ADDED.types)]
-        return pa.table([*carried.columns, *added], names=schema.names)
+        return pa.table([*carried.columns, *added], names=["doc_id", "carried", *_ADDED.names])
 
     return run
 
@@ -110,7 +110,7 @@ def remove_repeated_windows(documents: DataFrame, width: int = 13, carry: tuple[
     """Remove each word that a window of ``width`` words covers if the same window also
     starts in a document with a smaller doc_id.
 
-    Returns doc_id, the columns named in ``carry``, and: kept, the text without these words
+    Returns doc_id; carried, a struct of the columns named in ``carry``; kept, the text without these words
     (joined by one space, or as it was if nothing goes); n_words; n_removed; kept_sha256, of
     the kept words joined by one space; spans, the maximal runs of removed words.
 
@@ -122,17 +122,15 @@ def remove_repeated_windows(documents: DataFrame, width: int = 13, carry: tuple[
     ids come first.
     """
     first = -(1 << 63)
-    carried = [f"c{k}" for k in range(len(carry))]
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(first)).alias("doc_id"), "text",
-                            *(F.col(c).alias(name) for c, name in zip(carry, carried)))
+                            (F.struct(*carry) if carry else F.lit(None).cast("int")).alias("carried"))
     rows = rows.withColumn("block", F.coalesce(block_of(documents, "doc_id", block_docs), F.lit(first)))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, size // 6 // bucket_windows)
-    schema = T.StructType([rows.schema["doc_id"], *(rows.schema[c] for c in carried),
+    schema = T.StructType([rows.schema["doc_id"], rows.schema["carried"],
                            *T.StructType.fromDDL(ADDED).fields])
     blocks = rows.groupBy("block")
     replies = (blocks.applyInArrow(_distinct_windows(width, buckets), "block long, bucket long, hashes binary")
                .groupBy("bucket").applyInArrow(_seen_before, "block long, bucket long, seen binary"))
-    return (blocks.cogroup(replies.groupBy("block")).applyInArrow(_keep_rest(width, buckets, schema), schema)
-            .withColumn("doc_id", F.nullif("doc_id", F.lit(first)))
-            .toDF("doc_id", *carry, *_ADDED.names))
+    return (blocks.cogroup(replies.groupBy("block")).applyInArrow(_keep_rest(width, buckets), schema)
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(first))))
