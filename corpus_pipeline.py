@@ -20,8 +20,8 @@ LEAST_QUALITY = 0.5
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scored = quality.with_score(docs, jobs.quality_weights(spark, docs, tables_dir))
-    return scored.where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    scored = quality.with_score(docs, jobs.quality_weights(spark, docs, tables_dir), name="_chance")
+    return scored.where(F.col("_chance") >= LEAST_QUALITY).drop("_chance")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,10 +32,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages that earlier documents have, and documents that are nothing else."""
-    rest = substrings.remove_repeated_windows(docs, carry=tuple(c for c in docs.columns if c not in ("doc_id", "text")))
-    return (rest.where("n_removed = 0 or n_removed < n_words")
-            .withColumns({"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")})
-            .select(*docs.columns))
+    rest = substrings.remove_repeated_windows(docs, carry=tuple(c for c in docs.columns if c != "text"))
+    new = {"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
+    return rest.where("n_removed = 0 or n_removed < n_words").select(
+        *(new[c].alias(c) if c in new else F.col("carried")[c].alias(c) for c in docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
