@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 def relation_items(text: Column) -> Column:
     """The elements of a list literal as strings; anything else is an empty list.
 
-    Python list reprs use single quotes, which the JSON reader accepts.
+    Python list reprs use single quotes, which the JSON reader accepts; their \\xNN escapes
+    and None become JSON's own.
     """
-    parsed = F.from_json(text, "array<string>", {"allowSingleQuotes": "true"})
-    return F.coalesce(parsed, F.array().cast("array<string>"))
+    known = F.when(text.rlike(r"(?s)^\s*\[.*\]\s*$"), F.regexp_replace(text, r"\\x([0-9a-fA-F]{2})", r"\\u00$1"))
+    read = lambda t: F.from_json(t, "array<string>", {"allowSingleQuotes": "true"})
+    without_none = F.regexp_replace(known, r"(?<=[\[,])\s*None\s*(?=[,\]])", "null")
+    return F.coalesce(read(known), read(without_none), F.array().cast("array<string>"))
 
 
 def relation_id(text: Column, position: int = 0) -> Column:

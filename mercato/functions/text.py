@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from html import unescape
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,9 +20,11 @@ ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûüñçýÿ"
 FOLDED = "aaaaaaeeeeiiiiooooouuuuncyy"
 
 _SEP = "\u0001"
-_COMMENT = r"(?s)<!--.*?-->"
-_SCRIPT_STYLE = r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>"
-_TAG = r"<(?:/?[A-Za-z][^>]*|![^>]*|\?[^>]*)>"
+# A comment, script or style that is never closed lasts to the end.  A quoted attribute
+# value may hold ">".
+_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
+_SCRIPT_STYLE = r"(?is)<(script|style)\b[^>]*>.*?(?:</\1\s*>|\z)"
+_TAG = r"""<(?:/?[A-Za-z](?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')|=)*+|![^>]*|\?[^>]*)>"""
 
 
 def strip_unicode(c: Column) -> Column:
@@ -34,8 +39,8 @@ def blank_as_null(c: Column, blanks: list[str] = PLACEHOLDER_BLANKS) -> Column:
 
 
 def fold_accents(c: Column) -> Column:
-    """Lower-case text with Latin accents removed."""
-    return F.translate(F.lower(c), ACCENTED, FOLDED)
+    """Lower-case text with Latin accents removed, also those stored as marks of their own."""
+    return F.regexp_replace(F.translate(F.lower(c), ACCENTED, FOLDED), r"\p{Mn}+", "")
 
 
 def _text_runs(html: Column) -> Column:
@@ -49,11 +54,13 @@ def _text_runs(html: Column) -> Column:
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode named and numeric character references on the JVM."""
-    c = F.regexp_replace(c, "&apos;", "'")
-    return F.call_function(
-        "reflect", F.lit("org.apache.commons.text.StringEscapeUtils"),
-        F.lit("unescapeHtml4"), c)
+    """Decode named and numeric character references by the rules of HTML5, which also
+    know names without a semicolon; the standard library has its table of 2,231 names."""
+    @F.pandas_udf("string")
+    def decode(texts: pd.Series) -> pd.Series:
+        return texts.map(unescape, na_action="ignore")
+
+    return decode(c)
 
 
 def html_to_text(html: Column) -> Column:

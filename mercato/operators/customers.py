@@ -50,32 +50,33 @@ def valid_lines(orders: DataFrame, customers: DataFrame, carts: DataFrame,
     return lines.filter(F.col("email").isNull() | ~F.col("email").isin(*excluded_emails))
 
 
+def purchase_moments(lines: DataFrame, entity: str = "id_customer", ts: str = "date_add") -> DataFrame:
+    """(entity, ts, _lines, _gap): an entity's distinct timestamps, the lines at each, and
+    the whole elapsed 24-hour periods since the one before, null for the first."""
+    in_time = Window.partitionBy(entity).orderBy(ts)
+    return (lines.groupBy(entity, ts).agg(F.count(F.lit(1)).alias("_lines"))
+            .withColumn("_previous", F.lag(ts).over(in_time))
+            .withColumn("_gap", F.expr(f"extract(DAY FROM `{ts}` - _previous)").cast("int"))
+            .drop("_previous"))
+
+
 def days_between_orders(lines: DataFrame, entity: str = "id_customer",
                         ts: str = "date_add", out: str = "days_between_orders",
                         tiebreak: tuple[str, ...] = ("id_order", "product_name",
-                                                     "category_name")) -> DataFrame:
+                                                     "category_name"),
+                        grain: str = "line") -> DataFrame:
     """Whole elapsed 24-hour periods since the entity's previous line in time order.
 
-    The first line has null and lines sharing a timestamp get 0.  A plain window over
-    each entity would put a very active customer in one task, so the lag is taken in two
-    levels whose groups are bounded by the calendar: within each (entity, day), and for a
-    day's first line, from the last timestamp of the entity's previous active day.
+    The first line has null and lines sharing a timestamp get 0.  With ``grain='order'``
+    each order counts once.  ``lines`` is read twice, so pass a stored table.
     """
-    day = "_day"
-    dated = lines.withColumn(day, F.to_date(F.col(ts)))
-    in_day = Window.partitionBy(entity, day).orderBy(ts, *tiebreak)
-    dated = dated.withColumn("_prev", F.lag(ts).over(in_day))
-
-    days = dated.groupBy(entity, day).agg(F.max(ts).alias("_last"))
-    by_day = Window.partitionBy(entity).orderBy(day)
-    days = days.select(entity, day, F.lag("_last").over(by_day).alias("_prev_day"))
-
-    joined = dated.join(days, [entity, day], "inner")
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_day"))
-    gap = F.expr(f"timestampdiff(DAY, _p, `{ts}`)")
-    return (joined.withColumn("_p", prev)
-            .withColumn(out, gap.cast("int"))
-            .drop(day, "_prev", "_prev_day", "_p"))
+    if grain == "order":
+        lines = lines.dropDuplicates([entity, "id_order"])
+    gaps = purchase_moments(lines, entity, ts).drop("_lines")
+    together = Window.partitionBy(entity, ts).orderBy(*tiebreak)
+    return (lines.withColumn("_turn", F.row_number().over(together)).join(gaps, [entity, ts])
+            .withColumn(out, F.when(F.col("_turn") > 1, 0).otherwise(F.col("_gap")))
+            .drop("_turn", "_gap"))
 
 
 def _ts_literal(as_of: str, minus_days: float = 0.0):
@@ -144,16 +145,20 @@ def average_ticket(lines: DataFrame, entity: str = "id_customer",
 def customer_summary(lines: DataFrame, as_of: str, entity: str = "id_customer") -> DataFrame:
     """Gap statistics, order count, labels, recency, average ticket and monetary value.
 
-    One aggregation per customer.  The name and email are constant per customer, so any
-    value of the group is the stored one.
+    The gaps between lines follow from those between distinct timestamps: every further
+    line at one of them has gap 0.  The name and email are constant per customer, so any
+    value of the group is the stored one.  ``lines`` is read twice, so pass a stored table.
     """
-    gaps = days_between_orders(lines, entity)
+    several = F.max("_lines") > 1
+    gaps = purchase_moments(lines, entity).groupBy(entity).agg(
+        F.when(several, 0).otherwise(F.min("_gap")).alias("Min_Days_Between_Orders"),
+        F.when(several, F.coalesce(F.max("_gap"), F.lit(0))).otherwise(F.max("_gap"))
+        .alias("Max_Days_Between_Orders"),
+        F.when(F.sum("_lines") > 1, F.coalesce(F.sum("_gap"), F.lit(0)) / (F.sum("_lines") - 1))
+        .alias("Avg_Days_Between_Orders"))
     aggs = _label_aggs()
     labels = sorted(aggs)
-    summary = gaps.groupBy(entity).agg(
-        F.avg("days_between_orders").alias("Avg_Days_Between_Orders"),
-        F.min("days_between_orders").alias("Min_Days_Between_Orders"),
-        F.max("days_between_orders").alias("Max_Days_Between_Orders"),
+    summary = lines.groupBy(entity).agg(
         F.count_distinct("id_order").alias("Num_Orders"),
         F.max("date_add").alias("_latest"),
         F.any_value("firstname").alias("firstname"),
@@ -161,7 +166,7 @@ def customer_summary(lines: DataFrame, as_of: str, entity: str = "id_customer")
         F.any_value("email").alias("email"),
         _mean_ticket().alias("Avg_Ticket"),
         *[aggs[l].alias(f"_lab_{i}") for i, l in enumerate(labels)])
-    return summary.select(
+    return summary.join(gaps, entity).select(
         entity, "Avg_Days_Between_Orders", "Min_Days_Between_Orders",
         "Max_Days_Between_Orders", "Num_Orders", _labels_json(labels).alias("Labels"),
         recency_label(F.col("_latest"), as_of).alias("Last_Purchase"),

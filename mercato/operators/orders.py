@@ -86,7 +86,10 @@ def backfill_orders(orders: DataFrame, since_id: int = 0) -> DataFrame:
 def sku_weekly_units(orders: DataFrame) -> DataFrame:
     """Units and distinct orders per (sku, calendar year, ISO week) of line items."""
     dated = (distinct_orders(orders.select("id", "processed_at", "line_items"))
-             .withColumn("_ts", parse_wallclock(F.col("processed_at")))
+             .withColumn("_ts", F.coalesce(
+                 parse_wallclock(F.col("processed_at")),
+                 # Other ISO 8601 forms: a final Z, or fractions of a second.
+                 F.col("processed_at").try_cast("timestamp_ntz")))
              .filter(F.col("_ts").isNotNull()))
     lines = dated.select("id", F.year("_ts").alias("year"), iso_week(F.col("_ts")).alias("week"),
                          F.explode("line_items").alias("li"))
@@ -141,18 +144,19 @@ def marketplace_orders(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     return flatten_prefixed(attached, "shipping_info", "shipping_")
 
 
-_EMAIL_IN_TEXT = r"""['"]email['"]\s*:\s*(?:'([^']*)'|"([^"]*)")"""
-
-
 def profile_email(attributes: Column) -> Column:
     """The email of a profile's attributes, given as a struct or as dict text.
 
-    Dict text may be a Python literal (single quotes, None, True), which JSON parsers
-    reject, so the email entry is read with a pattern.  Absent or unreadable gives ''.
+    Dict text may be a Python literal: the JSON reader accepts its single quotes, and None,
+    True and False are blanked first.  Only the dict's own email counts, not one inside
+    another value.  Absent or unreadable gives ''.
     """
-    single = F.regexp_extract(attributes, _EMAIL_IN_TEXT, 1)
-    double = F.regexp_extract(attributes, _EMAIL_IN_TEXT, 2)
-    return F.coalesce(F.when(single != "", single).when(double != "", double), F.lit(""))
+    whole = F.when(attributes.rlike(r"(?s)^\s*\{.*\}\s*$"), attributes)
+    plain = F.regexp_replace(whole, r"(?<=[:,\[])\s*(?:None|True|False)\s*(?=[,}\]])", "null")
+    read = lambda t: F.from_json(t, "email string, broken string", {
+        "allowSingleQuotes": "true", "columnNameOfCorruptRecord": "broken"})
+    found = [F.when(read(t)["broken"].isNull(), read(t)["email"]) for t in (whole, plain)]
+    return F.coalesce(*found, F.lit(""))
 
 
 def profile_dimension(profiles: DataFrame) -> DataFrame:

@@ -166,10 +166,13 @@ def catalog_sync(spark: SparkSession, root: str, encoder: Encoder | None = None)
     runs on the driver while each step is a distributed job."""
     variants = _variants(spark, root)
     table = VersionedTable(spark, f"{new_run_dir(spark, 'catalog_sync')}/catalog")
+    # As text: a Python datetime would be compared in the machine's time zone.
     moments = [r[0] for r in variants.select("pulled_at").distinct().orderBy("pulled_at")
-               .collect()]
+               .select(F.col("pulled_at").cast("string")).collect()]
+    kind = variants.schema["pulled_at"].dataType
     for moment in moments:
-        counts = sync_pull(table, variants.filter(F.col("pulled_at") == moment), encoder)
+        pull = variants.filter(F.col("pulled_at") == F.lit(moment).cast(kind))
+        counts = sync_pull(table, pull, encoder)
         log.info("catalog_sync pull %s %s", moment, counts)
     stored = table.read().drop(*[c for c, _ in CROSSWALK_COLUMNS])
     table.commit(ops.erp_crosswalk_update(stored, _products(spark, root)))

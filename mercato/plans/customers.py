@@ -33,7 +33,7 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    return ops.customer_summary(_lines(spark, root), as_of)
+    return ops.customer_summary(materialize(_lines(spark, root), "order_lines"), as_of)
 
 
 def valid_store_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +47,7 @@ def customer_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def days_between_orders(spark: SparkSession, root: str) -> DataFrame:
-    gaps = ops.days_between_orders(_lines(spark, root))
+    gaps = ops.days_between_orders(materialize(_lines(spark, root), "order_lines"))
     return gaps.select("id_customer", "id_order", "date_add", "product_name",
                        "days_between_orders")
 
@@ -74,12 +74,12 @@ def customer_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pareto_class(spark: SparkSession, root: str) -> DataFrame:
-    return ops.pareto_class(_summary(spark, root)).select(
+    return ops.pareto_class(materialize(_summary(spark, root), "summary")).select(
         "id_customer", "monetary", "cumulative_monetary", "monetary_classification")
 
 
 def ticket_class(spark: SparkSession, root: str) -> DataFrame:
-    return ops.ticket_class(_summary(spark, root)).select(
+    return ops.ticket_class(materialize(_summary(spark, root), "summary")).select(
         "id_customer", "Avg_Ticket", "ticket_classification")
 
 

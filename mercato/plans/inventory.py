@@ -117,12 +117,15 @@ def stockout_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/report")
 
 
-def stock_sheet_stream_history(spark: SparkSession, root: str) -> DataFrame:
-    """Stream landed finished-goods sheet rows into a history of distinct rows."""
-    run = new_run_dir(spark, "stock_sheet_stream_history")
-    ingest.ingest_stock_sheets(spark, root, f"{run}/history", f"{run}/checkpoint",
-                               TABLES["pt_stock_days"], PT_COLUMNS,
-                               pattern="pt_stock_days.parquet")
+def stock_sheet_stream_history(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Stream landed finished-goods sheet rows into a history of distinct rows.
+
+    ``run`` holds the history and the stream's checkpoint; a later call with the same one
+    adds only rows that landed since.  The default is a fresh folder.
+    """
+    run = run or new_run_dir(spark, "stock_sheet_stream_history")
+    ingest.ingest_stock_sheets(spark, ingest.landed_table(root, "pt_stock_days"), f"{run}/history",
+                               f"{run}/checkpoint", TABLES["pt_stock_days"], PT_COLUMNS)
     return spark.read.parquet(f"{run}/history")
 
 

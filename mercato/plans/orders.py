@@ -16,7 +16,6 @@ from mercato.streaming import ingest
 
 log = logging.getLogger(__name__)
 
-SHOP_ORDERS_FILE = "shop_orders.parquet"
 
 
 def _orders(spark: SparkSession, root: str) -> DataFrame:
@@ -62,16 +61,20 @@ def shop_order_history(spark: SparkSession, root: str, since_id: int = 0) -> Dat
     history = shop_orders_backfill(spark, root, since_id, target)
     cursor = history.select(F.max("order_id")).first()[0]
     after = cursor if cursor is not None else since_id
-    ingest.append_new_orders(spark, root, target, f"{run}/feed_checkpoint",
-                             TABLES["shop_orders"], after, pattern=SHOP_ORDERS_FILE)
+    ingest.append_new_orders(spark, ingest.landed_table(root, "shop_orders"), target,
+                             f"{run}/feed_checkpoint", TABLES["shop_orders"], after)
     return spark.read.parquet(target)
 
 
-def shop_orders_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the landed order pages into the flat history and return it."""
-    run = new_run_dir(spark, "shop_orders_stream_ingest")
-    ingest.ingest_shop_orders(spark, root, f"{run}/history", f"{run}/checkpoint",
-                              TABLES["shop_orders"], pattern=SHOP_ORDERS_FILE)
+def shop_orders_stream_ingest(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Stream the landed order pages into the flat history and return it.
+
+    ``run`` holds the history and the stream's checkpoint; a later call with the same one
+    adds only orders that landed since.  The default is a fresh folder.
+    """
+    run = run or new_run_dir(spark, "shop_orders_stream_ingest")
+    ingest.ingest_shop_orders(spark, ingest.landed_table(root, "shop_orders"), f"{run}/history",
+                              f"{run}/checkpoint", TABLES["shop_orders"])
     return spark.read.parquet(f"{run}/history")
 
 

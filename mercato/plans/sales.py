@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import PARSED_TS_SQL
@@ -45,20 +45,15 @@ def erp_sales_ledger(spark: SparkSession, root: str) -> DataFrame:
 def erp_sales_full_load(spark: SparkSession, root: str) -> DataFrame:
     """Full load: write the ERP ledger as a full refresh and report the counts.
 
-    Headers, lines and ledger rows are counted by observations during the one write
-    pass, so the report costs no extra scan.
+    Inputs and output are counted from their Parquet footers.
     """
     out = new_run_dir(spark, "erp_sales_full_load")
-    seen = {name: Observation(name) for name in ("headers", "lines", "ledger")}
-    orders = read_table(spark, root, "erp_orders", LEDGER_HEADER_COLUMNS).observe(
-        seen["headers"], F.count(F.lit(1)).alias("rows"))
-    lines = read_table(spark, root, "erp_order_lines", LEDGER_LINE_COLUMNS).observe(
-        seen["lines"], F.count(F.lit(1)).alias("rows"))
-    ledger = ops.sales_lines(orders, lines).observe(seen["ledger"],
-                                                    F.count(F.lit(1)).alias("rows"))
-    ledger.write.mode("overwrite").parquet(f"{out}/ledger")
-    log.info("erp_sales_full_load %s", {k: o.get["rows"] for k, o in seen.items()})
-    return spark.read.parquet(f"{out}/ledger")
+    _erp_ledger(spark, root).write.mode("overwrite").parquet(f"{out}/ledger")
+    ledger = spark.read.parquet(f"{out}/ledger")
+    log.info("erp_sales_full_load headers=%d lines=%d ledger=%d",
+             read_table(spark, root, "erp_orders").count(),
+             read_table(spark, root, "erp_order_lines").count(), ledger.count())
+    return ledger
 
 
 def union_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -76,18 +71,13 @@ def unified_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Write the unified ledger and report the row counts of each part and the union,
-    observed during the write."""
+    """Write the unified ledger and report the row counts of both ERPs' lines and of it."""
     out = new_run_dir(spark, "sales_ledger")
-    seen = {name: Observation(name) for name in ("legacy", "erp", "union")}
-    legacy = ops.dedup_rows(_legacy(spark, root)).observe(
-        seen["legacy"], F.count(F.lit(1)).alias("rows"))
-    erp = _erp_ledger(spark, root).observe(seen["erp"], F.count(F.lit(1)).alias("rows"))
-    unified = ops.union_sources(legacy, erp).observe(seen["union"],
-                                                     F.count(F.lit(1)).alias("rows"))
-    unified.write.mode("overwrite").parquet(f"{out}/ledger")
-    log.info("sales_ledger %s", {k: o.get["rows"] for k, o in seen.items()})
-    return spark.read.parquet(f"{out}/ledger")
+    unified_ledger(spark, root).write.mode("overwrite").parquet(f"{out}/ledger")
+    ledger = spark.read.parquet(f"{out}/ledger")
+    log.info("sales_ledger legacy=%d erp=%d ledger=%d", _legacy(spark, root).count(),
+             read_table(spark, root, "erp_order_lines").count(), ledger.count())
+    return ledger
 
 
 def legacy_sales_refresh(spark: SparkSession, root: str, cutoff: str = LEGACY_CUTOFF,
@@ -190,12 +180,16 @@ def monthly_sales_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return ops.monthly_sales_by_channel(unified_ledger(spark, root))
 
 
-def erp_lines_stream_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Stream landed invoice lines, join the static headers, append to the ledger."""
-    run = new_run_dir(spark, "erp_lines_stream_ledger")
+def erp_lines_stream_ledger(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Stream landed invoice lines, join the static headers, append to the ledger.
+
+    ``run`` holds the ledger and the stream's checkpoint; a later call with the same one
+    adds only lines that landed since.  The default is a fresh folder.
+    """
+    run = run or new_run_dir(spark, "erp_lines_stream_ledger")
     headers = read_table(spark, root, "erp_orders", LEDGER_HEADER_COLUMNS)
-    ingest.ingest_ledger_lines(spark, root, headers, f"{run}/ledger", f"{run}/checkpoint",
-                               TABLES["erp_order_lines"], pattern="erp_order_lines.parquet")
+    ingest.ingest_ledger_lines(spark, ingest.landed_table(root, "erp_order_lines"), headers,
+                               f"{run}/ledger", f"{run}/checkpoint", TABLES["erp_order_lines"])
     return spark.read.parquet(f"{run}/ledger").select(*LEDGER_NAMES)
 
 

@@ -1,20 +1,16 @@
-"""A keyed table kept as immutable Parquet versions with a pointer to the current one.
+"""A keyed table kept as immutable Parquet versions, the newest complete one being current.
 
 Parquet has no MERGE and a path that is being read cannot be overwritten, so every
-change is written as a complete new version; the pointer moves only after the write
-succeeded, and readers always see one whole version.
+change is written as a complete new version.  A version counts once Spark has marked its
+write as successful, so readers always see one whole version, also while the next one is
+written or after a writer died.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.session import read_text, write_text
-
-POINTER = "_CURRENT"
+from mercato.session import hadoop_fs, path_exists
 
 
 class VersionedTable:
@@ -22,9 +18,20 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _versions(self) -> list[int]:
+        """Numbers of all versions, complete or not."""
+        fs, root = hadoop_fs(self.spark, self.root)
+        names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
+        return sorted(int(name[2:]) for name in names if name.startswith("v-"))
+
+    def _path(self, version: int) -> str:
+        return f"{self.root}/v-{version:08d}"
+
     def current_path(self) -> str | None:
-        name = read_text(self.spark, f"{self.root}/{POINTER}")
-        return f"{self.root}/{name.strip()}" if name else None
+        for version in reversed(self._versions()):
+            if path_exists(self.spark, f"{self._path(version)}/_SUCCESS"):
+                return self._path(version)
+        return None
 
     def exists(self) -> bool:
         return self.current_path() is not None
@@ -34,9 +41,7 @@ class VersionedTable:
         return self.spark.read.parquet(path) if path else None
 
     def commit(self, df: DataFrame) -> str:
-        """Write ``df`` as a new version, then switch the pointer to it."""
-        name = f"v-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{name}"
+        """Write ``df`` as the next version; it is current from the moment it is complete."""
+        path = self._path(max(self._versions(), default=0) + 1)
         df.write.mode("errorifexists").parquet(path)
-        write_text(self.spark, f"{self.root}/{POINTER}", name)
         return path

@@ -11,6 +11,12 @@ from mercato.operators.sales import sales_lines
 from mercato.session import path_exists
 
 
+def landed_table(root: str, name: str) -> str:
+    """Where a table's files land, for a stream: a pattern matches the table both as one
+    file and as a folder of part files, which a plain path does not."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
                 pattern: str | None = None, max_files: int | None = None) -> DataFrame:
     """Parquet files landing in ``folder`` (optionally only names matching ``pattern``)."""
