@@ -123,13 +123,6 @@ def observed_periods(periods: DataFrame, period: str) -> list[int]:
     return sorted(r[0] for r in periods.select(period).distinct().collect())
 
 
-def sku_sales_long(lines: DataFrame, sku: str = "items_product_sku",
-                   quantity: str = "items_quantity") -> DataFrame:
-    """Long form of both matrices: (sku, year, grain, period, quantity)."""
-    periods = _sku_periods(lines, sku, quantity)
-    return long_from_periods(periods, sku)
-
-
 def long_from_periods(periods: DataFrame, sku: str = "items_product_sku") -> DataFrame:
     def grain(name: str) -> DataFrame:
         return (periods.groupBy(sku, "year", F.col(name).alias("period"))
@@ -155,21 +148,6 @@ def with_day_text(ledger: DataFrame) -> DataFrame:
             .withColumn("issuedDate", day_text(F.col("_ts"))).drop("_ts"))
 
 
-def append_after_high_water(history: DataFrame, feed: DataFrame, as_of: str,
-                            lookback_days: int = 0) -> tuple[DataFrame, Column]:
-    """Feed rows dated after the history's latest date, through ``as_of``.
-
-    Both sides carry issuedDate as yyyy-MM-dd text.  Rows dated on or before the
-    high-water date are not loaded (``lookback_days`` widens the window back).
-    Returns the rows to add and the high-water date as a scalar column.
-    """
-    high = history.select(F.max(F.to_date("issuedDate"))).scalar()
-    start = F.date_sub(high, lookback_days) if lookback_days else high
-    day = F.to_date("issuedDate")
-    added = feed.filter((day > start) & (day <= F.to_date(F.lit(as_of))))
-    return added, high
-
-
 def refresh_history(stored: DataFrame, feed: DataFrame, key: str = "salesInvoiceId",
                     full: bool = False) -> DataFrame:
     """Deduplicated stored history plus feed rows of documents not stored yet.

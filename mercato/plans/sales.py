@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mercato.functions.dates import PARSED_TS_SQL
 from mercato.operators import sales as ops
 from mercato.schemas import LEDGER_NAMES, TABLES
-from mercato.session import materialize, new_run_dir
+from mercato.session import materialize, new_run_dir, path_exists
 from mercato.sources.tables import read_table
 from mercato.streaming import ingest
 
@@ -94,39 +94,56 @@ def legacy_sales_refresh(spark: SparkSession, root: str, cutoff: str = LEGACY_CU
     return spark.read.parquet(f"{out}/history")
 
 
+def _append_documents(spark: SparkSession, root: str, headers: DataFrame, target: str) -> None:
+    """Join headers to their lines and append them, once each, to a history by month."""
+    lines = read_table(spark, root, "erp_order_lines", LEDGER_LINE_COLUMNS)
+    ledger = ops.dedup_rows(ops.with_day_text(ops.sales_lines(headers, lines)))
+    (ledger.withColumn("issued_month", F.substring("issuedDate", 1, 7))
+     .hint("rebalance", "issued_month")  # few files per month, also for a large one
+     .write.mode("append").partitionBy("issued_month").parquet(target))
+
+
+def _sales_history(spark: SparkSession, root: str, target: str) -> DataFrame:
+    schema = _erp_ledger(spark, root).schema.add("issued_month", "string")
+    return spark.read.schema(schema).parquet(target)
+
+
+def append_new_sales(spark: SparkSession, root: str, target: str, as_of: str) -> None:
+    """Append the documents dated after the stored history's latest date, through ``as_of``.
+
+    Only the history's last month is read, only new headers are joined, and stored files
+    stay as they are.  An empty or missing history takes everything through ``as_of``.
+    """
+    latest = None
+    if path_exists(spark, target):
+        stored = _sales_history(spark, root, target)
+        month = stored.select(F.max("issued_month")).first()[0]
+        latest = stored.where(F.col("issued_month") == month).select(F.max("issuedDate")).first()[0]
+    headers = ops.with_issued_ts(read_table(spark, root, "erp_orders", LEDGER_HEADER_COLUMNS))
+    day = F.to_date("issued_ts")
+    new = headers.where(day <= F.to_date(F.lit(as_of)))
+    if latest:
+        new = new.where(day > F.to_date(F.lit(latest)))
+    _append_documents(spark, root, new, target)
+
+
 def sales_incremental_load(spark: SparkSession, root: str, cutoff: str = INCREMENTAL_CUTOFF,
-                           as_of: str = INCREMENTAL_AS_OF) -> DataFrame:
-    """Daily incremental load of the ERP ledger into a date-partitioned history.
+                           as_of: str = INCREMENTAL_AS_OF, target: str | None = None) -> DataFrame:
+    """Daily incremental load of the ERP ledger into a history partitioned by month.
 
-    Documents arrive in salesInvoiceId order.  The stored history holds the documents up
-    to the last one dated before ``cutoff``; the load appends documents dated after the
-    history's high-water date through ``as_of`` and deduplicates.  Only the new date
-    partitions are written, so a rerun with the same inputs changes nothing.
+    With a ``target`` the load continues the history stored there.  Without one it starts a
+    fresh one with the documents that had arrived by ``cutoff``: those up to the last
+    salesInvoiceId dated before it.
     """
-    headers = read_table(spark, root, "erp_orders", LEDGER_HEADER_COLUMNS)
-    dated = ops.with_issued_ts(headers)
-    last_stored = (dated.filter(F.col("issued_ts").isNotNull()
-                                & (F.col("issued_ts") < F.to_timestamp_ntz(F.lit(cutoff))))
-                   .select(F.max("salesInvoiceId")).scalar())
-    stored_upto = F.coalesce(F.lit(last_stored), F.lit(-(2 ** 63)).cast("bigint"))
-    # The header-line join runs once; history and feed are both read from its output.
-    ledger = materialize(ops.with_day_text(_erp_ledger(spark, root)), "dated_ledger")
-    history = ops.dedup_rows(ledger.filter(F.col("salesInvoiceId") <= stored_upto))
-    feed = ledger.filter(F.col("salesInvoiceId") > stored_upto)
-
-    out = new_run_dir(spark, "sales_incremental_load")
-    target = f"{out}/history"
-    month = F.substring("issuedDate", 1, 7).alias("issued_month")
-    history.select("*", month).write.partitionBy("issued_month").parquet(target)
-    before = spark.read.parquet(target)
-    added, _ = ops.append_after_high_water(before, feed, as_of)
-    # Added rows are dated after every stored date, so they only need dedup among
-    # themselves; appending them leaves the stored rows untouched.
-    new_rows = ops.dedup_rows(added).select("*", month)
-    new_rows.write.mode("append").partitionBy("issued_month").parquet(target)
-    after = spark.read.parquet(target)
-    log.info("sales_incremental_load before=%d after=%d", before.count(), after.count())
-    return after.select(*LEDGER_NAMES)
+    if target is None:
+        target = f"{new_run_dir(spark, 'sales_incremental_load')}/history"
+        headers = ops.with_issued_ts(read_table(spark, root, "erp_orders", LEDGER_HEADER_COLUMNS))
+        last = (headers.where(F.col("issued_ts") < F.to_timestamp_ntz(F.lit(cutoff)))
+                .select(F.max("salesInvoiceId")).first()[0])
+        if last is not None:
+            _append_documents(spark, root, headers.where(F.col("salesInvoiceId") <= last), target)
+    append_new_sales(spark, root, target, as_of)
+    return _sales_history(spark, root, target).select(*LEDGER_NAMES)
 
 
 def quarantine_dates(spark: SparkSession, root: str) -> DataFrame:

@@ -108,3 +108,16 @@ def test_unfinished_version_is_not_read(spark, tmp_path):
     assert table.read().count() == 3
     table.commit(table.read().limit(1))
     assert table.read().count() == 1
+
+
+def test_sales_history_grows_by_new_documents_only(spark, data_dir, tmp_path):
+    root, target = os.path.join(data_dir, "sf0.001"), str(tmp_path / "history")
+    stored = lambda: {str(p): p.stat().st_mtime_ns for p in (tmp_path / "history").rglob("*.parquet")}
+    first = sales.sales_incremental_load(spark, root, as_of="2024-06-30", target=target)
+    early, files = first.count(), stored()
+    assert first.agg(F.max("issuedDate")).first()[0] <= "2024-06-30" and early
+    sales.sales_incremental_load(spark, root, as_of="2024-06-30", target=target)
+    assert spark.read.parquet(target).count() == early
+    whole = sales.sales_incremental_load(spark, root, as_of="2024-12-31", target=target)
+    assert whole.where("issuedDate <= '2024-06-30'").count() == early < whole.count()
+    assert files.items() <= stored().items()
