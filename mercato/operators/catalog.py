@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.relations import relation_id
@@ -21,6 +21,33 @@ PLACEHOLDER_VARIANT_TITLES = ["nan", "None", "Default Title"]
 NEW, CHANGED, UNCHANGED, ABSENT = "new", "changed", "unchanged", "absent"
 
 
+def versions(variants: DataFrame, tracked: list[str] | None = None) -> DataFrame:
+    """One row per run of consecutive pulls in which a variant exists and no tracked field changes.
+
+    ``variants`` has one row per variant and pull.  ``valid_to`` is the first pull after the
+    run; ``ended`` says whether the variant had changed there or was missing.
+    """
+    # One row per pull, and pulls are as few as runs of the shop extract.
+    pulls = variants.select("pulled_at").distinct().withColumn(
+        "_pull", F.row_number().over(Window.orderBy("pulled_at")))
+    state = F.sha2(F.to_json(F.struct(*(_compare_text(F.col(c), c == "body_html").alias(c)
+                                        for c in tracked or TRACKED))), 256)
+    in_time = Window.partitionBy("variant_id").orderBy("_pull")
+    kept = ["title", "variant_title", "variant_sku", "status", "variant_price", "variant_compare_at_price"]
+    same = (F.lag("_pull").over(in_time) == F.col("_pull") - 1) & (F.lag("_state").over(in_time) == F.col("_state"))
+    runs = (variants.withColumn("_state", state).join(pulls, "pulled_at")
+            .withColumns({"_new": (~F.coalesce(same, F.lit(False))).cast("int"), "_next": F.lead("_pull").over(in_time)})
+            .withColumn("_run", F.sum("_new").over(in_time))
+            .groupBy("variant_id", "_run")
+            .agg(F.min_by(F.struct("pulled_at", *kept), "_pull").alias("first"), F.max("_pull").alias("_last"),
+                 F.max_by("_next", "_pull").alias("_next")))
+    after = pulls.select((F.col("_pull") - 1).alias("_last"), F.col("pulled_at").alias("valid_to"))
+    return runs.join(after, "_last", "left").select(
+        "variant_id", F.col("first.pulled_at").alias("valid_from"), "valid_to",
+        F.when(F.col("valid_to").isNotNull(), F.when(F.col("_next") == F.col("_last") + 1, "changed").otherwise("missing"))
+        .alias("ended"), *(F.col(f"first.{c}").alias(c) for c in kept))
+
+
 def product_key(title: Column, variant_title: Column,
                 placeholders: list[str] = PLACEHOLDER_VARIANT_TITLES) -> Column:
     """'title - variant_title', or the title alone for a null or placeholder variant."""

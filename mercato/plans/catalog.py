@@ -181,6 +181,11 @@ def catalog_sync(spark: SparkSession, root: str, encoder: Encoder | None = None)
     return synced.select(*CATALOG_COLUMNS, "embedding", *[c for c, _ in CROSSWALK_COLUMNS])
 
 
+def catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    """Price, status and content history of every variant over all pulls."""
+    return ops.versions(_per_pull(spark, root))
+
+
 # Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
 _KEY_SQL = ("CASE WHEN title IS NULL THEN NULL WHEN variant_title IS NULL OR variant_title IN "
             "('nan', 'None', 'Default Title') THEN title ELSE title || ' - ' || variant_title END")

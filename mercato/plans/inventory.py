@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.functions.dates import PARSED_TS_SQL, parse_wallclock
+from mercato.functions.text import strip_unicode
 from mercato.operators import inventory as ops
-from mercato.schemas import TABLES
+from mercato.schemas import QTY, TABLES
 from mercato.session import materialize, new_run_dir
 from mercato.sources.tables import read_table
 from mercato.streaming import ingest
@@ -154,6 +156,49 @@ def stock_history(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def location_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Write the wide stock matrix, one zero-filled column per location, and return its cells."""
+    quants = read_table(spark, root, "stock_quants",
+                        ["internal_reference", "product_id", "tags", "location", "quantity"])
+    long = materialize(ops.stock_by_location(quants), "stock_by_location")
+    path = f"{new_run_dir(spark, 'location_matrix')}/matrix"
+    ops.location_matrix(long).write.parquet(path)
+    matrix = spark.read.parquet(path)
+    keys = ["internal_reference", "product_id", "tags"]
+    cells = [F.col(f"`{c}`") for c in matrix.columns if c not in keys]
+    return matrix.unpivot(keys, cells, "location", "quantity")
+
+
+def stock_cover(spark: SparkSession, root: str, as_of: str = "2024-12-31", days: int = 90) -> DataFrame:
+    """Days of sales that each SKU's stock still covers at the rate of the last ``days``.
+
+    Every SKU sold in that time or in stock at one of the shop's own locations has a row;
+    the cover is null where nothing was sold, and 0 for negative stock.
+    """
+    orders = read_table(spark, root, "erp_orders", ["salesInvoiceId", "docnumber", "issuedDate"])
+    day = F.to_date(parse_wallclock(F.col("issuedDate")))
+    recent = orders.dropDuplicates(["salesInvoiceId"]).where(
+        day.between(F.date_sub(F.to_date(F.lit(as_of)), days - 1), F.to_date(F.lit(as_of))))
+    lines = read_table(spark, root, "erp_order_lines", ["sale_order", "items_product_sku", "items_quantity"])
+    quants = ops.abbreviate_locations(read_table(spark, root, "stock_quants",
+                                                 ["internal_reference", "location", "quantity"]))
+    own = {*ops.PT_WAREHOUSES.values(), *ops.MATERIAL_WAREHOUSES.values()}
+
+    def total(rows: DataFrame, sku: str, quantity: str, name: str) -> DataFrame:
+        return (rows.select(strip_unicode(F.col(sku)).alias("sku"), quantity).where("sku <> ''")
+                .groupBy("sku").agg(F.sum(quantity).cast(QTY).alias(name)))
+
+    sold = total(recent.join(lines, F.col("docnumber") == F.col("sale_order")),
+                 "items_product_sku", "items_quantity", "sold")
+    held = total(quants.where(F.col("location_short").isin(*own)), "internal_reference", "quantity", "on_hand")
+    zero = F.lit(0).cast(QTY)
+    cover = F.when(F.col("on_hand") < 0, 0.0).otherwise(
+        days * F.col("on_hand").cast("double") / F.col("sold").cast("double"))
+    return (sold.join(held, "sku", "full")
+            .select("sku", F.coalesce("sold", zero).alias("sold"), F.coalesce("on_hand", zero).alias("on_hand"))
+            .withColumn("days_of_cover", F.when(F.col("sold") > 0, cover)))
+
+
 # Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
 _CATEGORY_SQL = r"nullif(regexp_extract(categ_id, '^\[\s*[^,\]]+,\s*''([^'']*)''\s*[,\]]', 1), '')"
 _TAG_SQL = r"TRY_CAST(nullif(regexp_extract(all_product_tag_ids, '^\[\s*(-?\d+)\s*[,\]]', 1), '') AS BIGINT)"
@@ -234,3 +279,30 @@ SELECT 'finished_goods' AS sheet, sku, date, warehouse, quantity FROM pl
 UNION ALL
 SELECT 'materials', sku, date, warehouse, quantity FROM ml
 """
+
+LOCATION_MATRIX_SQL = f"""
+WITH s AS ({STOCK_BY_LOCATION_SQL})
+SELECT k.*, l.location, CAST(coalesce(s.quantity, 0) AS DECIMAL(18,4)) AS quantity
+FROM (SELECT DISTINCT internal_reference, product_id, tags FROM s) k
+CROSS JOIN (SELECT DISTINCT location FROM s) l
+LEFT JOIN s USING (internal_reference, product_id, tags, location)
+"""
+
+_SPACES = "".join(map(chr, [*range(9, 14), 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]))
+STOCK_COVER_SQL = f"""
+WITH o AS (SELECT DISTINCT ON (salesInvoiceId) docnumber, {PARSED_TS_SQL.format(col="issuedDate")} AS ts
+           FROM erp_orders),
+s AS (SELECT trim(items_product_sku, '{_SPACES}') AS sku, sum(items_quantity) AS sold
+      FROM o JOIN erp_order_lines ON docnumber = sale_order
+      WHERE CAST(ts AS DATE) BETWEEN DATE '2024-10-03' AND DATE '2024-12-31' GROUP BY 1),
+h AS (SELECT trim(internal_reference, '{_SPACES}') AS sku, sum(quantity) AS on_hand
+      FROM (SELECT *, replace(replace(location, 'Francisco de Villagra', 'FV'), 'Juan Sabaj', 'JS') AS place
+            FROM stock_quants)
+      WHERE place IN ('FV/Stock', 'MELIF/Stock', 'FV/E-Commerce', 'FV/ML/Stock', 'JS/Stock',
+                      'FV/Materias Primas y Envases', 'JS/Materia Prima y Envases') GROUP BY 1),
+b AS (SELECT sku, CAST(coalesce(sold, 0) AS DECIMAL(18,4)) AS sold,
+             CAST(coalesce(on_hand, 0) AS DECIMAL(18,4)) AS on_hand
+      FROM s FULL JOIN h USING (sku) WHERE sku <> '')
+SELECT *, CASE WHEN sold <= 0 THEN NULL WHEN on_hand < 0 THEN 0
+               ELSE 90 * CAST(on_hand AS DOUBLE) / CAST(sold AS DOUBLE) END AS days_of_cover FROM b
+"""

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import PARSED_TS_SQL
+from mercato.functions.text import strip_unicode
 from mercato.operators import sales as ops
 from mercato.schemas import LEDGER_NAMES, TABLES
 from mercato.session import materialize, new_run_dir, path_exists
@@ -210,6 +211,24 @@ def erp_lines_stream_ledger(spark: SparkSession, root: str, run: str | None = No
     return spark.read.parquet(f"{run}/ledger").select(*LEDGER_NAMES)
 
 
+def bought_together(spark: SparkSession, root: str, most: int = 5) -> DataFrame:
+    """For each SKU, the ``most`` other SKUs that share the most ERP documents with it.
+
+    A SKU counts once per document.  Pairs form only within documents, and are summed
+    before they are ranked.
+    """
+    lines = read_table(spark, root, "erp_order_lines", ["sale_order", "items_product_sku", "items_quantity"])
+    held = materialize(
+        lines.where("items_quantity > 0").select("sale_order", strip_unicode(F.col("items_product_sku")).alias("sku"))
+        .where("sku <> ''").distinct(), "document_skus")
+    pairs = (held.join(held.withColumnRenamed("sku", "other_sku"), "sale_order").where("sku <> other_sku")
+             .groupBy("sku", "other_sku").agg(F.count(F.lit(1)).alias("documents")))
+    best = Window.partitionBy("sku").orderBy(F.col("documents").desc(), "other_sku")
+    return (pairs.withColumn("position", F.row_number().over(best)).where(F.col("position") <= most)
+            .join(held.groupBy("sku").agg(F.count(F.lit(1)).alias("all")), "sku")
+            .select("sku", "position", "other_sku", "documents", (F.col("documents") / F.col("all")).alias("share")))
+
+
 # Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
 _TS = PARSED_TS_SQL.format(col="issuedDate")
 
@@ -284,3 +303,15 @@ added AS (SELECT * FROM led WHERE salesInvoiceId > (SELECT k FROM k)
           AND CAST(issuedDate AS DATE) <= DATE '{INCREMENTAL_AS_OF}')
 SELECT DISTINCT * FROM (SELECT * FROM hist UNION ALL SELECT * FROM added)
 """
+
+_SPACES = "".join(map(chr, [*range(9, 14), 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]))
+BOUGHT_TOGETHER_SQL = f"""
+WITH d AS (SELECT DISTINCT sale_order, trim(items_product_sku, '{_SPACES}') AS sku
+           FROM erp_order_lines WHERE items_quantity > 0),
+k AS (SELECT * FROM d WHERE sku <> ''),
+p AS (SELECT a.sku, b.sku AS other_sku, count(*) AS documents
+      FROM k a JOIN k b ON a.sale_order = b.sale_order AND a.sku <> b.sku GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY sku ORDER BY documents DESC, other_sku) AS position FROM p)
+SELECT sku, CAST(position AS INT) AS position, other_sku, documents,
+       documents / (SELECT count(*) FROM k WHERE k.sku = r.sku) AS share FROM r WHERE position <= 5
+"""

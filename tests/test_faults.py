@@ -53,6 +53,18 @@ def test_weekly_units_read_every_iso_time(spark):
     assert [tuple(r) for r in sku_weekly_units(table).collect()] == [("a", 2024, 19, 3, 3)]
 
 
+def test_catalog_versions(spark):
+    """Variant 1 changes price, 2 only moves stock, 3 vanishes and returns unchanged."""
+    pulls = {1: ["a", "b", "b"], 2: ["a", "a", "a"], 3: ["a", None, "a"]}
+    rows = [(v, datetime(2024, 12, k + 1), price, k) for v, prices in pulls.items() for k, price in enumerate(prices) if price]
+    table = spark.createDataFrame(rows, "variant_id long, pulled_at timestamp_ntz, variant_price string, variant_inventory_quantity int")
+    table = table.withColumns({c: F.lit("x") for c in catalog.ops.TRACKED if c != "variant_price"})
+    found = sorted((r.variant_id, r.valid_from.day, r.valid_to and r.valid_to.day, r.ended, r.variant_price)
+                   for r in catalog.ops.versions(table).collect())
+    assert found == [(1, 1, 2, "changed", "a"), (1, 2, None, None, "b"), (2, 1, None, None, "a"),
+                     (3, 1, 2, "missing", "a"), (3, 3, None, None, "a")]
+
+
 @pytest.fixture
 def santiago(spark):
     before = spark.conf.get("spark.sql.session.timeZone")

@@ -76,6 +76,9 @@ MORE_CASES = [
     (catalog.new_variants, catalog.NEW_VARIANTS_SQL),
     (catalog.sku_crosswalk, catalog.SKU_CROSSWALK_SQL),
     (catalog.matched_sample, catalog.MATCHED_SAMPLE_SQL),
+    (inventory.location_matrix, inventory.LOCATION_MATRIX_SQL),
+    (inventory.stock_cover, inventory.STOCK_COVER_SQL),
+    (sales.bought_together, sales.BOUGHT_TOGETHER_SQL),
 ]
 
 
