@@ -10,16 +10,16 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: White space before a space: only a space after something else surely starts a new token.
-RUN = re.compile(r"\s ")
-WORD_START = re.compile(r"(?<=\S)(?= )")
+#: A space or line break starts a new token if it follows something else than white space.
+RUN = re.compile(r"\s[ \n]")
+WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
 
 
 class WordCachingEncoder:
-    """Ids of texts under a tokenizer file whose tokens never span the start of a space.
+    """Ids of texts under a tokenizer file whose tokens never span the start of white space.
 
-    Byte-level and word-end BPE both split a text before any space that follows a
-    non-space, so the ids of a text are those of its pieces in turn.  Distinct pieces are
+    Byte-level and word-end BPE both split a text before any white space that follows
+    something else, so the ids of a text are those of its pieces in turn.  Distinct pieces are
     few beside all words; each is tokenized once and then looked up.  Past ``max_words``
     pieces the table starts anew, which bounds its memory.
     """
@@ -35,18 +35,18 @@ class WordCachingEncoder:
         self.ids, self.ends = array("I", [self.end_id]), array("q", [0, 1])
 
     def _pieces(self, text: str) -> list:
-        """The first piece as a tuple; later ones without the space they begin with."""
+        """Pieces without the space they begin with; those that begin otherwise are as they
+        are, in a tuple unless they begin with a line break."""
         if RUN.search(text):
-            first, *rest = WORD_START.split(text)
-            return [(first,), *(piece[1:] for piece in rest), None]
-        pieces = text.split(" ")
+            return [*((piece,) for piece in WORD_START.split(text)), None]
+        pieces = text.replace("\n", " \n").split(" ")
         pieces[0] = (pieces[0],)
         pieces.append(None)
         return pieces
 
     def _learn(self, pieces: set) -> None:
         new = list(pieces.difference(self.index))
-        texts = [p[0] if isinstance(p, tuple) else " " + p for p in new]
+        texts = [p[0] if isinstance(p, tuple) else p if p[:1] == "\n" else " " + p for p in new]
         for k in range(0, len(new), 10_000):
             found = self.tokenizer.encode_batch_fast(texts[k:k + 10_000],
                                                      add_special_tokens=False)
