@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.labels import labels_sql
+from mercato.functions.orders import last_note
 from mercato.operators import customers as ops
+from mercato.operators.identity import email_key, same_people, tax_key
+from mercato.operators.orders import NOTE_RUT
 from mercato.session import materialize, new_run_dir
 from mercato.sources.files import csv_overwrite
 from mercato.sources.tables import read_table
@@ -110,6 +113,28 @@ def customer_segments(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
     return spark.read.parquet(f"{out}/segments")
 
 
+def unified_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The same customer recognised across both ERPs, the web store and the shop platform.
+
+    A web-store customer brings an email, a shop order its email and every tax id it holds,
+    an ERP customer all tax ids it was ever invoiced with.
+    """
+    shop = read_table(spark, root, "shop_orders", ["id", "customer", "billing_address", "note_attributes"])
+    tax_ids = (last_note(F.col("note_attributes"), NOTE_RUT), F.col("customer.default_address.zip"),
+               F.col("billing_address.zip"))
+    parts = [("shop", shop, "id", [email_key(F.col("customer.email")), *map(tax_key, tax_ids)]),
+             ("store", read_table(spark, root, "store_customers", ["id_customer", "email"]), "id_customer",
+              [email_key(F.col("email"))])]
+    for source, table in (("erp", "erp_orders"), ("legacy", "legacy_invoice_lines")):
+        buyers = read_table(spark, root, table, ["customer_customerid", "customer_vatid"]).distinct()
+        parts.append((source, buyers, "customer_customerid", [tax_key(F.col("customer_vatid"))]))
+    records = None
+    for source, rows, source_id, keys in parts:
+        part = rows.select(F.lit(source).alias("source"), F.col(source_id).alias("source_id"), F.array(*keys).alias("keys"))
+        records = records.unionByName(part) if records else part
+    return same_people(records)
+
+
 # Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
 VALID_STORE_ORDERS_SQL = f"""
 SELECT o.id_order, o.id_customer, o.date_add, o.total_products, c.email

@@ -169,28 +169,37 @@ def location_matrix(spark: SparkSession, root: str) -> DataFrame:
     return matrix.unpivot(keys, cells, "location", "quantity")
 
 
-def stock_cover(spark: SparkSession, root: str, as_of: str = "2024-12-31", days: int = 90) -> DataFrame:
-    """Days of sales that each SKU's stock still covers at the rate of the last ``days``.
+def _units_by_sku(rows: DataFrame, sku: str, quantity: str, name: str) -> DataFrame:
+    return (rows.select(strip_unicode(F.col(sku)).alias("sku"), quantity).where("sku <> ''")
+            .groupBy("sku").agg(F.sum(quantity).cast(QTY).alias(name)))
 
-    Every SKU sold in that time or in stock at one of the shop's own locations has a row;
-    the cover is null where nothing was sold, and 0 for negative stock.
-    """
+
+def _recently_sold(spark: SparkSession, root: str, as_of: str, days: int) -> DataFrame:
+    """(sku, sold): units on ERP invoices dated in the ``days`` up to ``as_of``."""
     orders = read_table(spark, root, "erp_orders", ["salesInvoiceId", "docnumber", "issuedDate"])
     day = F.to_date(parse_wallclock(F.col("issuedDate")))
     recent = orders.dropDuplicates(["salesInvoiceId"]).where(
         day.between(F.date_sub(F.to_date(F.lit(as_of)), days - 1), F.to_date(F.lit(as_of))))
     lines = read_table(spark, root, "erp_order_lines", ["sale_order", "items_product_sku", "items_quantity"])
-    quants = ops.abbreviate_locations(read_table(spark, root, "stock_quants",
-                                                 ["internal_reference", "location", "quantity"]))
+    return _units_by_sku(recent.join(lines, F.col("docnumber") == F.col("sale_order")),
+                         "items_product_sku", "items_quantity", "sold")
+
+
+def _own_stock(spark: SparkSession, root: str, key: str) -> DataFrame:
+    """Quants at the shop's own locations, sublocations left out."""
     own = {*ops.PT_WAREHOUSES.values(), *ops.MATERIAL_WAREHOUSES.values()}
+    quants = ops.abbreviate_locations(read_table(spark, root, "stock_quants", [key, "location", "quantity"]))
+    return quants.where(F.col("location_short").isin(*own))
+
 
-    def total(rows: DataFrame, sku: str, quantity: str, name: str) -> DataFrame:
-        return (rows.select(strip_unicode(F.col(sku)).alias("sku"), quantity).where("sku <> ''")
-                .groupBy("sku").agg(F.sum(quantity).cast(QTY).alias(name)))
+def stock_cover(spark: SparkSession, root: str, as_of: str = "2024-12-31", days: int = 90) -> DataFrame:
+    """Days of sales that each SKU's stock still covers at the rate of the last ``days``.
 
-    sold = total(recent.join(lines, F.col("docnumber") == F.col("sale_order")),
-                 "items_product_sku", "items_quantity", "sold")
-    held = total(quants.where(F.col("location_short").isin(*own)), "internal_reference", "quantity", "on_hand")
+    Every SKU sold in that time or in stock at one of the shop's own locations has a row;
+    the cover is null where nothing was sold, and 0 for negative stock.
+    """
+    sold = _recently_sold(spark, root, as_of, days)
+    held = _units_by_sku(_own_stock(spark, root, "internal_reference"), "internal_reference", "quantity", "on_hand")
     zero = F.lit(0).cast(QTY)
     cover = F.when(F.col("on_hand") < 0, 0.0).otherwise(
         days * F.col("on_hand").cast("double") / F.col("sold").cast("double"))
@@ -199,6 +208,29 @@ def stock_cover(spark: SparkSession, root: str, as_of: str = "2024-12-31", days:
             .withColumn("days_of_cover", F.when(F.col("sold") > 0, cover)))
 
 
+def material_requirements(spark: SparkSession, root: str, as_of: str = "2024-12-31", days: int = 90) -> DataFrame:
+    """Materials needed to make again what was sold in the last ``days``, against stock.
+
+    A finished good takes one unit of every material and packaging of its own template.  A
+    SKU's sales count for the newest product with that code.  Sales are totalled per
+    template first, so products and components are never paired.
+    """
+    products = ops.product_relations(
+        read_table(spark, root, "erp_products", ["id", "product_tmpl_id", "code", "all_product_tag_ids"])
+    ).select("id", "template_id", "tag", strip_unicode(F.col("code")).alias("sku"))
+    newest = products.groupBy("sku").agg(F.max("id").alias("id"))
+    sold = _recently_sold(spark, root, as_of, days).join(newest, "sku").select("id", "sold")
+    made = (products.where(F.col("tag") == ops.FINISHED_GOODS_TAG).join(sold, "id", "left")
+            .groupBy("template_id").agg(F.count("*").alias("made_products"), F.sum("sold").alias("required")))
+    held = (_own_stock(spark, root, "product_id").groupBy(F.col("product_id").alias("component_id"))
+            .agg(F.sum("quantity").alias("on_hand")))
+    amount = lambda name: F.coalesce(name, F.lit(0)).cast(QTY)
+    return (products.where(F.col("tag").isin(*ops.MATERIAL_TAGS)).join(made, "template_id")
+            .withColumnRenamed("id", "component_id").join(held, "component_id", "left")
+            .select("component_id", "made_products", amount("required").alias("required"), amount("on_hand").alias("on_hand"))
+            .withColumn("shortage", F.greatest(F.col("required") - F.col("on_hand"), F.lit(0)).cast(QTY)))
+
+
 # Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
 _CATEGORY_SQL = r"nullif(regexp_extract(categ_id, '^\[\s*[^,\]]+,\s*''([^'']*)''\s*[,\]]', 1), '')"
 _TAG_SQL = r"TRY_CAST(nullif(regexp_extract(all_product_tag_ids, '^\[\s*(-?\d+)\s*[,\]]', 1), '') AS BIGINT)"
@@ -306,3 +338,24 @@ b AS (SELECT sku, CAST(coalesce(sold, 0) AS DECIMAL(18,4)) AS sold,
 SELECT *, CASE WHEN sold <= 0 THEN NULL WHEN on_hand < 0 THEN 0
                ELSE 90 * CAST(on_hand AS DOUBLE) / CAST(sold AS DOUBLE) END AS days_of_cover FROM b
 """
+
+_TEMPLATE_SQL = r"TRY_CAST(nullif(regexp_extract(product_tmpl_id, '^\[\s*(-?\d+)\s*[,\]]', 1), '') AS BIGINT)"
+MATERIAL_REQUIREMENTS_SQL = f"""
+WITH p AS (SELECT id, trim(code, '{_SPACES}') AS sku, {_TEMPLATE_SQL} AS template, {_TAG_SQL} AS tag FROM erp_products),
+o AS (SELECT DISTINCT ON (salesInvoiceId) docnumber, {PARSED_TS_SQL.format(col="issuedDate")} AS ts FROM erp_orders),
+s AS (SELECT trim(items_product_sku, '{_SPACES}') AS sku, sum(items_quantity) AS sold
+      FROM o JOIN erp_order_lines ON docnumber = sale_order
+      WHERE CAST(ts AS DATE) BETWEEN DATE '2024-10-03' AND DATE '2024-12-31' GROUP BY 1),
+units AS (SELECT (SELECT max(id) FROM p WHERE p.sku = s.sku) AS id, sold FROM s WHERE sku <> ''),
+need AS (SELECT c.id, count(*) AS made_products, coalesce(sum(sold), 0) AS required
+         FROM p c JOIN p f ON c.template = f.template AND c.tag IN (2, 3) AND f.tag = 1
+         LEFT JOIN units ON units.id = f.id GROUP BY c.id),
+held AS (SELECT product_id AS id, sum(quantity) AS on_hand FROM stock_quants
+         WHERE replace(replace(location, 'Francisco de Villagra', 'FV'), 'Juan Sabaj', 'JS') IN
+               ('FV/Stock', 'MELIF/Stock', 'FV/E-Commerce', 'FV/ML/Stock', 'JS/Stock',
+                'FV/Materias Primas y Envases', 'JS/Materia Prima y Envases') GROUP BY 1)
+SELECT id AS component_id, made_products, CAST(required AS DECIMAL(18,4)) AS required,
+       CAST(coalesce(on_hand, 0) AS DECIMAL(18,4)) AS on_hand,
+       CAST(greatest(required - coalesce(on_hand, 0), 0) AS DECIMAL(18,4)) AS shortage
+FROM need LEFT JOIN held USING (id)
+"""

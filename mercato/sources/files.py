@@ -8,12 +8,20 @@ from pyspark.sql import types as T
 
 from mercato.session import path_exists
 
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"'}
+#: Texts may hold quotes, line breaks and blanks at their ends; all survive.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+#: A text may span lines, so a CSV file is read by one task; this keeps files small.
+ROWS_PER_FILE = 1_000_000
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType,
              columns: list[str] | None = None, missing_ok: bool = True) -> DataFrame:
-    """Read a header CSV with a declared schema; a missing history reads as empty."""
+    """Read a header CSV with a declared schema; a missing history reads as empty.
+
+    CSV does not tell an empty text from a missing one: both are null.
+    """
     if missing_ok and not path_exists(spark, path):
         df = spark.createDataFrame([], schema)
     else:
@@ -36,12 +44,14 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 def csv_overwrite(df: DataFrame, path: str) -> None:
     """Full refresh of a dimension or report, with a header."""
-    _csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    (_csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS)
+     .option("maxRecordsPerFile", ROWS_PER_FILE).csv(path))
 
 
-def csv_append(df: DataFrame, path: str) -> None:
-    """Add one batch to a CSV history."""
-    _csv_ready(df).write.mode("append").options(**CSV_OPTIONS).csv(path)
+def csv_append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Add one batch to a CSV history, in a folder per value of ``partition_by``."""
+    (_csv_ready(df).write.mode("append").options(**CSV_OPTIONS)
+     .option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*partition_by).csv(path))
 
 
 def payload_scan(spark: SparkSession, path: str, schema: T.StructType,
@@ -57,12 +67,15 @@ def payload_scan(spark: SparkSession, path: str, schema: T.StructType,
             .json(path))
 
 
-def sheet_scan(spark: SparkSession, path: str, id_columns: list[str]) -> DataFrame:
-    """An exported stock sheet: text id columns, every other column a quantity.
+def sheet_scan(spark: SparkSession, path: str, id_columns: list[str],
+               schema: T.StructType | None = None) -> DataFrame:
+    """An exported stock sheet: id columns as they are, every other column a quantity.
 
-    Cells that are not numbers become null instead of failing the read.
+    Cells that are not numbers become null instead of failing the read.  Without a
+    ``schema`` the columns are those of the header, all text.
     """
-    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS)
+    raw = (reader.schema(schema) if schema else reader).csv(path)
     cols = [F.col(f"`{c}`") if c in id_columns
             else F.col(f"`{c}`").try_cast("decimal(18,4)").alias(c)
             for c in raw.columns]

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from mercato.plans import customers, sales
+from mercato.plans import catalog, customers, inventory, orders, products, sales
 from tests.oracle import duck, rows_match
 
 CASES = [
@@ -35,22 +35,6 @@ CASES = [
     (customers.segment_counts, customers.SEGMENT_COUNTS_SQL),
     (customers.sorted_report, customers.SORTED_REPORT_SQL),
     (customers.customer_segments, customers.CUSTOMER_SEGMENTS_SQL),
-]
-
-TABLE_SETS = ["sf0.01", "odd"]
-
-
-@pytest.mark.parametrize("tables", TABLE_SETS)
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, tables, job, sql):
-    root = os.path.join(data_dir, tables)
-    ok, message = rows_match(job(spark, root), duck(root), sql)
-    assert ok, message
-
-
-from mercato.plans import catalog, inventory, orders, products
-
-MORE_CASES = [
     (products.unpack_relations, products.UNPACK_RELATIONS_SQL),
     (products.resolve_sku, products.RESOLVE_SKU_SQL),
     (products.product_dimension, products.PRODUCT_DIMENSION_SQL),
@@ -79,12 +63,15 @@ MORE_CASES = [
     (inventory.location_matrix, inventory.LOCATION_MATRIX_SQL),
     (inventory.stock_cover, inventory.STOCK_COVER_SQL),
     (sales.bought_together, sales.BOUGHT_TOGETHER_SQL),
+    (inventory.material_requirements, inventory.MATERIAL_REQUIREMENTS_SQL),
 ]
 
+TABLE_SETS = ["sf0.01", "odd"]
+
 
 @pytest.mark.parametrize("tables", TABLE_SETS)
-@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
-def test_more_jobs_match_reference_sql(spark, data_dir, tables, job, sql):
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, data_dir, tables, job, sql):
     root = os.path.join(data_dir, tables)
     ok, message = rows_match(job(spark, root), duck(root), sql)
     assert ok, message

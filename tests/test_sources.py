@@ -53,3 +53,12 @@ def test_versioned_table_switches_only_after_write(spark, tmp_path):
     table.commit(spark.range(3))
     table.commit(spark.range(5))
     assert table.read().count() == 5
+
+
+def test_csv_history_keeps_every_text(spark, tmp_path):
+    texts = [" both ends ", "\ttab", "a\\b", 'a\\"b', "x\r\ny", "x\ry", "a,b", "", None, " ñ", '"', "#1", " ", "\n"]
+    df = spark.createDataFrame([(k, t, t) for k, t in enumerate(texts)], "id int, first string, last string")
+    path = str(tmp_path / "history")
+    csv_append(df, path)
+    assert [tuple(r) for r in csv_scan(spark, path, df.schema).orderBy("id").collect()] == [
+        (k, t or None, t or None) for k, t in enumerate(texts)]
