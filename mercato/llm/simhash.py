@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from mercato.llm.components import connected_components, local_roots
+from mercato.llm.components import local_roots
 from mercato.llm.pairs import with_block_pairs
+from mercato.operators.components import connected_components
 from mercato.session import materialize
 
 BITS = 64
