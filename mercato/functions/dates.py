@@ -29,6 +29,11 @@ def parse_wallclock(text: Column) -> Column:
     return normal.try_cast("timestamp_ntz")
 
 
+def parse_iso8601(text: Column) -> Column:
+    """As :func:`parse_wallclock`, but also with a final Z or fractions of a second."""
+    return F.coalesce(parse_wallclock(text), text.try_cast("timestamp_ntz"))
+
+
 def iso_week(ts: Column) -> Column:
     """ISO-8601 week number, 1 to 53."""
     return F.weekofyear(ts)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.functions.dates import iso_week, parse_wallclock
+from mercato.functions.dates import iso_week, parse_iso8601
 from mercato.functions.orders import blank, cart_text, items_number, last_note
 
 # Note names that feed the invoice columns of the flat record.
@@ -86,10 +86,7 @@ def backfill_orders(orders: DataFrame, since_id: int = 0) -> DataFrame:
 def sku_weekly_units(orders: DataFrame) -> DataFrame:
     """Units and distinct orders per (sku, calendar year, ISO week) of line items."""
     dated = (distinct_orders(orders.select("id", "processed_at", "line_items"))
-             .withColumn("_ts", F.coalesce(
-                 parse_wallclock(F.col("processed_at")),
-                 # Other ISO 8601 forms: a final Z, or fractions of a second.
-                 F.col("processed_at").try_cast("timestamp_ntz")))
+             .withColumn("_ts", parse_iso8601(F.col("processed_at")))
              .filter(F.col("_ts").isNotNull()))
     lines = dated.select("id", F.year("_ts").alias("year"), iso_week(F.col("_ts")).alias("week"),
                          F.explode("line_items").alias("li"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import day_text, iso_week, parse_wallclock
+from mercato.functions.text import strip_unicode
 from mercato.schemas import LEDGER, LEDGER_NAMES, QTY
 
 WEEKS = list(range(1, 54))
@@ -41,6 +42,18 @@ def sales_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
         orders["sales_channel"])
 
 
+def dated_units(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """(sku, day, quantity) of every invoice line with a SKU and a date that parses.
+
+    Each invoice counts once, and SKUs lose their outer white space.
+    """
+    headers = orders.dropDuplicates(["salesInvoiceId"]).select(
+        "docnumber", F.to_date(parse_wallclock(F.col("issuedDate"))).alias("day")).where("day is not null")
+    return (headers.join(lines, F.col("docnumber") == F.col("sale_order"))
+            .select(strip_unicode(F.col("items_product_sku")).alias("sku"), "day",
+                    F.col("items_quantity").alias("quantity")).where("sku <> ''"))
+
+
 def union_sources(*frames: DataFrame, schema=LEDGER) -> DataFrame:
     """Bag union by column name into one schema; absent columns are null; no dedup."""
     out = None

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.functions.dates import PARSED_TS_SQL, parse_wallclock
+from mercato.functions.dates import PARSED_TS_SQL
 from mercato.functions.text import strip_unicode
 from mercato.operators import inventory as ops
+from mercato.operators.sales import dated_units
 from mercato.schemas import QTY, TABLES
 from mercato.session import materialize, new_run_dir
 from mercato.sources.tables import read_table
@@ -169,20 +170,14 @@ def location_matrix(spark: SparkSession, root: str) -> DataFrame:
     return matrix.unpivot(keys, cells, "location", "quantity")
 
 
-def _units_by_sku(rows: DataFrame, sku: str, quantity: str, name: str) -> DataFrame:
-    return (rows.select(strip_unicode(F.col(sku)).alias("sku"), quantity).where("sku <> ''")
-            .groupBy("sku").agg(F.sum(quantity).cast(QTY).alias(name)))
-
-
 def _recently_sold(spark: SparkSession, root: str, as_of: str, days: int) -> DataFrame:
     """(sku, sold): units on ERP invoices dated in the ``days`` up to ``as_of``."""
-    orders = read_table(spark, root, "erp_orders", ["salesInvoiceId", "docnumber", "issuedDate"])
-    day = F.to_date(parse_wallclock(F.col("issuedDate")))
-    recent = orders.dropDuplicates(["salesInvoiceId"]).where(
-        day.between(F.date_sub(F.to_date(F.lit(as_of)), days - 1), F.to_date(F.lit(as_of))))
-    lines = read_table(spark, root, "erp_order_lines", ["sale_order", "items_product_sku", "items_quantity"])
-    return _units_by_sku(recent.join(lines, F.col("docnumber") == F.col("sale_order")),
-                         "items_product_sku", "items_quantity", "sold")
+    units = dated_units(
+        read_table(spark, root, "erp_orders", ["salesInvoiceId", "docnumber", "issuedDate"]),
+        read_table(spark, root, "erp_order_lines", ["sale_order", "items_product_sku", "items_quantity"]))
+    last = F.to_date(F.lit(as_of))
+    return (units.where(F.col("day").between(F.date_sub(last, days - 1), last))
+            .groupBy("sku").agg(F.sum("quantity").cast(QTY).alias("sold")))
 
 
 def _own_stock(spark: SparkSession, root: str, key: str) -> DataFrame:
@@ -199,7 +194,9 @@ def stock_cover(spark: SparkSession, root: str, as_of: str = "2024-12-31", days:
     the cover is null where nothing was sold, and 0 for negative stock.
     """
     sold = _recently_sold(spark, root, as_of, days)
-    held = _units_by_sku(_own_stock(spark, root, "internal_reference"), "internal_reference", "quantity", "on_hand")
+    held = (_own_stock(spark, root, "internal_reference")
+            .groupBy(strip_unicode(F.col("internal_reference")).alias("sku"))
+            .agg(F.sum("quantity").cast(QTY).alias("on_hand")).where("sku <> ''"))
     zero = F.lit(0).cast(QTY)
     cover = F.when(F.col("on_hand") < 0, 0.0).otherwise(
         days * F.col("on_hand").cast("double") / F.col("sold").cast("double"))

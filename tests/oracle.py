@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, decimal.Decimal):
-        return float(v)
+        return v.normalize()  # exact, whatever its scale
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):

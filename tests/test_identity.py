@@ -8,6 +8,7 @@ import re
 import duckdb
 import pytest
 
+from mercato.operators.components import connected_components
 from mercato.operators.identity import same_people
 from mercato.plans import customers
 
@@ -59,3 +60,9 @@ def test_chains_and_records_without_keys(spark):
     found = same_people(spark.createDataFrame(rows, "source string, source_id long, keys array<string>"))
     want = {("a", k, "a", 0) for k in range(40)} | {("b", 1, "a", 0), ("b", 2, "b", 2), ("b", 3, "b", 3)}
     assert set(map(tuple, found.collect())) == want
+
+
+def test_components_of_long_chains(spark):
+    links = [(k, k + 1) for k in range(60)] + [(100, 200), (200, 100), (300, 300), (None, 5)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted((r.node, r.component) for r in found) == [(k, 0) for k in range(61)] + [(100, 100), (200, 100)]
