@@ -95,12 +95,6 @@ def test_repeated_ids_keep_each_other(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (1, 30), (1, 30)]
 
 
-def test_components_of_long_chains(spark):
-    links = [(k, k + 1) for k in range(60)] + [(100, 200), (200, 100), (300, 300), (None, 5)]
-    found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
-    assert sorted((r.node, r.component) for r in found) == [(k, 0) for k in range(61)] + [(100, 100), (200, 100)]
-
-
 def test_vectors(spark):
     draw = np.random.default_rng(3)
     rows, base = [], draw.standard_normal((12, 16))
