@@ -18,7 +18,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mercato.llm import (archive, chat, components, fingerprints, jobs, mixing, packing, quality, simhash,
+from mercato.llm import (archive, chat, fingerprints, jobs, mixing, packing, quality, simhash,
                          substrings, tokens, vectors, wavelet)
 from tests.llm import brute
 
