@@ -30,6 +30,7 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         planes, zeros, ranks = [], [], []
+        ids = ids.astype(np.uint16 if bits <= 16 else np.uint32)  # half the memory to move per plane
         for level in range(bits - 1, -1, -1):
             ones = (ids >> level & 1).astype(bool)
             packed = np.packbits(np.r_[ones, np.zeros(-len(ids) % STEP, bool)], bitorder="little")
@@ -92,12 +93,13 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """All ids in order, rebuilt from the lowest plane up."""
-        ids = np.zeros(self.length, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        ids = np.zeros(self.length, kind)
         for level in range(len(self.planes) - 1, -1, -1):
             ones = np.unpackbits(self.planes[level], count=self.length, bitorder="little").view(bool)
             above = np.empty_like(ids)
             above[~ones] = ids[:self.zeros[level]]
-            above[ones] = ids[self.zeros[level]:] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[ones] = ids[self.zeros[level]:] | kind(1 << (len(self.planes) - 1 - level))
             ids = above
         return ids
 
