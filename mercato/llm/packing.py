@@ -125,7 +125,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, window: int = 2048,
         for batch in batches:
             for k in range(0, batch.num_rows, docs_at_once):
                 part = batch.slice(k, docs_at_once)
-                new, counts = encoder.encode(part.column(1).to_pylist())
+                new, counts = encoder.encode(part.column(1))
                 names = part.column(0).fill_null(0).to_numpy(zero_copy_only=False)
                 ids, lengths = np.r_[ids, new], np.r_[lengths, counts]
                 docs = np.c_[docs, np.stack([names, np.zeros(len(counts), np.int64), counts])]

@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: A space or line break starts a new token if it follows something else than white space.
-RUN = re.compile(r"\s[ \n]")
-WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
+#: Places in a text where a new token always starts: a space or line break after something
+#: else than white space, and ASCII punctuation, apostrophes aside, after a letter or digit.
+STARTS = [r"([^\s\pZ\x{85}\x0b\x1c-\x1f])([ \n])", r"([\pL\pN])([!-&(-/:-@\[-`{-~])"]
 
 
 class WordCachingEncoder:
-    """Ids of texts under a tokenizer file whose tokens never span the start of white space.
+    """Ids of texts under a tokenizer file whose tokens never span one of ``STARTS``.
 
-    Byte-level and word-end BPE both split a text before any white space that follows
-    something else, so the ids of a text are those of its pieces in turn.  Distinct pieces are
-    few beside all words; each is tokenized once and then looked up.  Past ``max_words``
-    pieces the table starts anew, which bounds its memory.
+    Byte-level and word-end BPE both split a text there, so the ids of a text are those of
+    its pieces in turn.  Distinct pieces are few beside all words; each is tokenized once and
+    then looked up.  Past ``max_words`` pieces the table starts anew, which bounds its memory.
     """
 
     def __init__(self, path: str, end_id: int, max_words: int = 1_000_000):
@@ -31,46 +31,43 @@ class WordCachingEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.index = {None: 0}  # None stands for the end of a document
-        self.ids, self.ends = array("I", [self.end_id]), array("q", [0, 1])
+        self.index = {}
+        self.ids, self.ends = array("I", [self.end_id]), array("q", [0, 1])  # entry 0: the end of a text
 
-    def _pieces(self, text: str) -> list:
-        """Pieces without the space they begin with; those that begin otherwise are as they
-        are, in a tuple unless they begin with a line break."""
-        if RUN.search(text):
-            return [*((piece,) for piece in WORD_START.split(text)), None]
-        pieces = text.replace("\n", " \n").split(" ")
-        pieces[0] = (pieces[0],)
-        pieces.append(None)
-        return pieces
-
-    def _learn(self, pieces: set) -> None:
-        new = list(pieces.difference(self.index))
-        texts = [p[0] if isinstance(p, tuple) else p if p[:1] == "\n" else " " + p for p in new]
+    def _learn(self, pieces: list[str]) -> None:
+        new = [piece for piece in pieces if piece not in self.index]
         for k in range(0, len(new), 10_000):
-            found = self.tokenizer.encode_batch_fast(texts[k:k + 10_000],
-                                                     add_special_tokens=False)
+            found = self.tokenizer.encode_batch_fast(new[k:k + 10_000], add_special_tokens=False)
             for piece, encoding in zip(new[k:k + 10_000], found):
                 self.index[piece] = len(self.ends) - 1
                 self.ids.extend(encoding.ids)
                 self.ends.append(len(self.ids))
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str | None] | pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, each text followed by the end id, and each text's count."""
+        if not len(texts):
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         if len(self.index) > self.max_words:
             self._clear()
-        pieces, firsts = [], []
-        for text in texts:
-            firsts.append(len(pieces))
-            pieces += self._pieces(text or "")
-        if not pieces:
-            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        self._learn(set(pieces))
-        at = np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces))
+        whole = pa.array(texts, pa.string()) if isinstance(texts, list) else texts
+        whole = pa.chunked_array([whole]) if isinstance(whole, pa.Array) else whole
+        whole = whole.cast(pa.large_string()).combine_chunks().fill_null("")
+        mark = next(c for c in map(chr, range(0xE000, 0xF900))  # a private character no text holds
+                    if not pc.any(pc.match_substring(whole, c)).as_py())
+        for start in STARTS:
+            whole = pc.replace_substring_regex(whole, start, rf"\1{mark}\2")
+        split = pc.split_pattern(whole, mark)
+        pieces = split.flatten().dictionary_encode()
+        words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(words)
+        entries = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        lasts = split.offsets.to_numpy()[1:] - split.offsets.to_numpy()[0]
+        at = np.insert(entries[pieces.indices.to_numpy()], lasts, 0)
         ends = np.array(self.ends, np.int64)
         starts, counts = ends[at], ends[at + 1] - ends[at]
         before = np.cumsum(counts) - counts
         source = np.arange(int(counts.sum())) + np.repeat(starts - before, counts)
+        firsts = np.r_[0, lasts[:-1] + np.arange(1, len(lasts))]
         return np.array(self.ids, np.uint32)[source], np.add.reduceat(counts, firsts)
 
 

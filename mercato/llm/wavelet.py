@@ -124,7 +124,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     """
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending")])
-        ids, counts = shared_encoder(tokenizer, end_id).encode(table.column("text").to_pylist())
+        ids, counts = shared_encoder(tokenizer, end_id).encode(table.column("text"))
         matrix = WaveletMatrix.build(ids, bits)
         return pa.table({
             "shard": table.column("shard")[:1], "length": pa.array([len(ids)], pa.int64()),

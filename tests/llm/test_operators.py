@@ -126,7 +126,7 @@ def test_estimates_are_unbiased_and_bounds_hold():
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-@given(st.lists(st.text(st.sampled_from("aB.é '\n\t 　\x1c1"), max_size=30), max_size=6))
+@given(st.lists(st.text(st.sampled_from("aB.,=\u0338\0é '\n\t 　\x1c1"), max_size=30), max_size=6))
 @settings(max_examples=60, deadline=None)
 def test_cached_words_give_the_tokenizers_ids(name, found):
     path = tokens.vocabulary_file(name)
