@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 import random
 from base64 import b32encode
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha1, sha256
 
 import numpy as np
@@ -18,7 +18,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mercato.llm import (archive, chat, fingerprints, jobs, mixing, packing, quality, simhash,
+from mercato.llm import (archive, blocks, chat, fingerprints, jobs, mixing, packing, quality, simhash,
                          substrings, tokens, vectors, wavelet)
 from tests.llm import brute
 
@@ -88,6 +88,16 @@ def test_repeated_windows(documents, texts, nothing, block_docs):
     assert substrings.remove_repeated_windows(nothing).collect() == []
 
 
+def test_blocks_are_bounded_however_ids_are_spread(spark):
+    ids = [source * 10 ** 12 + k for source in (-1, 0, 3) for k in range(500)] + [7 ** k for k in range(11, 22)]
+    rows = spark.createDataFrame([(k,) for k in [*ids, None]], "doc_id long").repartition(5)
+    found = {r.doc_id: r.block for r in rows.withColumn("block", blocks.block_of(rows, "doc_id", 64)).collect()}
+    assert found.pop(None) is None and len(found) == len(ids)
+    in_order = [found[k] for k in sorted(ids)]
+    assert in_order == sorted(in_order)
+    assert max(Counter(in_order).values()) <= 64 and len(set(in_order)) <= 2 * len(ids) / 64 + 1
+
+
 def test_repeated_ids_keep_each_other(spark):
     text = prose(8, 30)
     rows = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
