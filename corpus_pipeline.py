@@ -14,14 +14,11 @@ from mercato.llm.tokens import vocabulary_file
 from mercato.session import materialize
 from mercato.sources.tables import read_table
 
-#: Documents below this chance of good quality go.
-LEAST_QUALITY = 0.5
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     scored = quality.with_score(docs, jobs.quality_weights(spark, docs, tables_dir), name="_chance")
-    return scored.where(F.col("_chance") >= LEAST_QUALITY).drop("_chance")
+    return scored.where(F.col("_chance") >= jobs.LEAST_QUALITY).drop("_chance")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

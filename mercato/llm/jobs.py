@@ -13,6 +13,9 @@ from mercato.sources.tables import read_table
 #: Words in a shingle and differing bits that still link, for SimHash near-duplicates.
 SHINGLE_WORDS, DISTANCE = 4, 4
 
+#: Documents below this chance of good quality are rejected.
+LEAST_QUALITY = 0.7
+
 
 def formatted_conversations(messages: DataFrame) -> DataFrame:
     """Format rows of (conv_id, turn, role, text) and read turns and loss mask back."""
@@ -49,11 +52,11 @@ def quality_weights(spark: SparkSession, documents: DataFrame, tables_dir: str):
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality score of every document, and whether it passes at 0.7."""
+    """Quality score of every document, and whether it passes."""
     documents = read_table(spark, tables_dir, "documents")
     scored = quality.with_score(documents, quality_weights(spark, documents, tables_dir), ["doc_id"])
     return scored.select("doc_id", held_out().alias("held_out"), "score",
-                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+                         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
