@@ -22,9 +22,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group, that with the smallest id."""
+    """Keep one document of each SimHash group, that with the smallest id, and all without an id."""
     groups = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.DISTANCE)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    first = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return first.unionByName(docs.where("doc_id is null"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -105,7 +105,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, block_rows: int =
     Vectors with equal labels and a cosine of at least ``threshold`` are linked.  ``n_links``
     counts the other rows linked directly; ``component_id`` is the smallest vec_id reachable,
     and the row that has it is kept.  Null labels, null or zero vectors and those with null
-    or non-finite components link with nothing; neither do vectors of different lengths.
+    or non-finite components link with nothing; neither do vectors of different lengths.  Rows
+    without a vec_id link with nothing, have no component and are kept.
 
     Equal vectors are one row with a number of copies.  A label's distinct vectors meet in
     pairs of blocks, so its work, though spread over tasks, grows with its square.
@@ -113,7 +114,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, block_rows: int =
     twin = ["label", "h1", "h2"]
     rows = vectors.select("vec_id", "label", "embedding", F.xxhash64("embedding").alias("h1"),
                           F.xxhash64(F.lit(1), "embedding").alias("h2"))
-    linked = F.col("label").isNotNull() & usable("embedding")
+    linked = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable("embedding")
     nodes = materialize(
         rows.where(linked).groupBy(*twin)
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.any_value("embedding").alias("vector")),
@@ -133,4 +134,4 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, block_rows: int =
             .join(classes, twin, "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

@@ -122,6 +122,13 @@ def test_vectors(spark):
     assert vectors.near_vectors(table.limit(0)).collect() == []
 
 
+def test_vectors_without_an_id_link_with_nothing(spark):
+    rows = [(1, [1.0, 2.0], 0), (2, [1.0, 2.1], 0), (None, [1.0, 2.0], 0), (None, [3.0, -1.0], 0)]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in found) == [
+        (0, 0, 0, True), (0, 0, 0, True), (1, 1, 1, True), (2, 1, 1, False)]
+
+
 def test_estimates_are_unbiased_and_bounds_hold():
     draw = np.random.default_rng(4)
     a, b = draw.standard_normal((300, 64)), draw.standard_normal((300, 64))

@@ -17,3 +17,10 @@ def test_pipeline_drops_what_the_quality_job_rejects(spark, monkeypatch):
                         docs.withColumn(name, F.col("chance")))
     passed = {r.doc_id for r in jobs.document_quality(spark, "").where("predicted = 1").collect()}
     assert {r.doc_id for r in corpus_pipeline.keep_good(spark, documents, "").collect()} == passed == {4, 5}
+
+
+def test_documents_without_an_id_stay(spark):
+    text = "one two three four five six"
+    documents = spark.createDataFrame([(1, text), (2, text), (None, text), (None, text)], "doc_id long, text string")
+    found = corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()
+    assert sorted(r.doc_id or 0 for r in found) == [0, 0, 1]
