@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import archive, chat, mixing, packing, quality, simhash, substrings, vectors, wavelet
+from mercato.llm import (archive, chat, licenses, mixing, packing, phrases, quality, search, simhash, substrings, vectors,
+                         wavelet)
 from mercato.llm.tokens import vocabulary_file
 from mercato.session import new_run_dir
 from mercato.sources.tables import read_table
@@ -100,3 +101,18 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources at weights 5, 2, 1 takes."""
     mix = mixing.mix_counts(read_table(spark, tables_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document states or mentions."""
+    return licenses.license_labels(licenses.scan_licenses(read_table(spark, tables_dir, "documents")))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in each language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))

@@ -35,3 +35,12 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
         out ^= out >> np.uint64(33)
         out *= factor
     return out ^ (out >> np.uint64(33))
+
+
+#: Everything in ASCII but letters and digits separates plain words.
+_TO_BLANK = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """Runs of letters, digits and characters beyond ASCII, in UTF-8 with A-Z in lower case."""
+    return (text or "").encode("utf-8", "surrogatepass").lower().translate(_TO_BLANK).split()
