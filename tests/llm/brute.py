@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
@@ -100,3 +100,61 @@ def targets(sizes, weights=(5, 2, 1), most=3):
             left -= held[s]
         free -= over
     return held
+
+
+def ascii_lower(text):
+    return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
+
+
+def license_places(text, phrases):
+    """(words, places, first, last, labels) of phrases given as {text: label}."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+    hits = [(k, label) for phrase, label in phrases.items() for k in range(len(words))
+            if words[k:k + len(phrase.split())] == phrase.split()]
+    places = [k for k, _ in hits]
+    return (len(words), len(hits), min(places, default=None), max(places, default=None),
+            ",".join(sorted({label for _, label in hits})))
+
+
+def ranked(documents, items, most=10):
+    """(item, rank, doc_id, score) of {doc_id: text} for {item: text}."""
+    terms = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(t))
+    counts = {d: c for d, t in documents.items() if (c := Counter(terms(t)))}
+    total, length = len(counts), sum(c.total() for c in counts.values())
+    holding = Counter(t for c in counts.values() for t in c)
+    out = []
+    for item, text in items.items():
+        scores = []
+        for d, c in counts.items():
+            m = 10 + 90 * c.total() * total // length
+            score = sum(math.floor(1000 * math.log((2 * total + 2) / (2 * holding[t] + 1)))
+                        * (10**9 * c[t] // (1000 * c[t] + 8 * m)) for t in set(terms(text)) if t in c)
+            if score > 0:
+                scores.append((-score, d))
+        out += [(item, rank, d, -s) for rank, (s, d) in enumerate(sorted(scores)[:most], 1)]
+    return sorted(out)
+
+
+def collocations(rows, least, most=2000):
+    """Result rows of (lang, text) rows."""
+    found, totals, out = defaultdict(Counter), Counter(), []
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", ascii_lower(text)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            totals[lang or "und"] += len(words)
+            found[lang or "und"].update(tuple(words[k:k + n]) for n in range(1, 5) for k in range(len(words) - n + 1))
+    for lang, count in found.items():
+        often = {p: a for p, a in count.items() if len(p) > 1 and a >= least}
+        longer = Counter()
+        for p, a in often.items():
+            for n in range(2, len(p)):
+                for k in range(len(p) - n + 1):
+                    longer[p[k:k + n]] = max(longer[p[k:k + n]], a)
+        best = []
+        for p, a in often.items():
+            if 100 * longer[p] < 80 * a:
+                score, k = min((2_000_000 * a // (count[p[:k]] + count[p[k:]]), k) for k in range(1, len(p)))
+                best.append((-score, -a, " ".join(p).encode(), count[p[:k]], count[p[k:]]))
+        out += [(lang, rank, p.decode(), -a, left, right, totals[lang], -s)
+                for rank, (s, a, p, left, right) in enumerate(sorted(best)[:most], 1)]
+    return sorted(out)
