@@ -13,6 +13,7 @@ from mercato.functions.text import html_to_text as text_col
 from mercato.functions.text import strip_unicode
 from mercato.operators import catalog as ops
 from mercato.operators.embeddings import EMBEDDING_DIM, Encoder, encode_column
+from mercato.operators.similar import similar_items
 from mercato.schemas import CATALOG_COLUMNS, CROSSWALK_COLUMNS
 from mercato.session import materialize, new_run_dir
 from mercato.sources.tables import read_table
@@ -94,6 +95,11 @@ def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def similar_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products most similar to each, by the vectors of the table ``embeddings``."""
+    return similar_items(read_table(spark, root, "embeddings", ["vec_id", "embedding"]), "vec_id", "embedding")
+
+
 def _products(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "erp_products", PRODUCT_COLUMNS)
 
