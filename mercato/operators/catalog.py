@@ -156,6 +156,33 @@ def keyed_upsert(stored: DataFrame, incoming: DataFrame, key: str = "variant_id"
                                          set(incoming.columns)))
 
 
+def fold_pulls(stored: DataFrame | None, pulls: DataFrame) -> DataFrame:
+    """The stored catalog after ``pulls``, however many, with what happened to each variant.
+
+    Gives the same as upserting pull by pull.  A stored variant always equals, in its
+    tracked fields, the last pull that had it; so a pull changes a variant exactly if it differs from the pull
+    before, the stored row being the first.  Each variant takes the fields that a change
+    overwrites from its last change, all others from its first row.  ``pulls`` has plain-text bodies
+    and pulled_at; ``change`` is new, changed, unchanged, or absent if no pull has the variant.
+    """
+    rows = pulls.select(*CATALOG_COLUMNS, "pulled_at")
+    if stored is not None:  # without a time, so before all pulls
+        rows = rows.unionByName(stored.select(*CATALOG_COLUMNS), allowMissingColumns=True)
+    in_time = Window.partitionBy("variant_id").orderBy(F.asc_nulls_first("pulled_at"))
+    state = F.struct(*(blank_as_null(F.col(c)).alias(c) for c in TRACKED))
+    steps = (rows.withColumns({"_step": F.row_number().over(in_time), "_same": state.eqNullSafe(F.lag(state).over(in_time))})
+             .withColumn("_change", F.when((F.col("_step") == 1) | ~F.col("_same"), F.col("_step"))))
+    kept = [c for c in CATALOG_COLUMNS if c not in UPDATED_ON_CHANGE and c != "variant_id"]
+    folded = steps.groupBy("variant_id").agg(
+        F.min_by(F.struct("pulled_at", *kept), "_step").alias("_first"),
+        F.max_by(F.struct(*UPDATED_ON_CHANGE), "_change").alias("_last"),
+        F.max("_change").alias("_changed_at"), F.max("_step").alias("_steps"))
+    change = (F.when(F.col("_first.pulled_at").isNotNull(), NEW).when(F.col("_steps") == 1, ABSENT)
+              .when(F.col("_changed_at") > 1, CHANGED).otherwise(UNCHANGED))
+    return folded.select(*(F.col("variant_id") if c == "variant_id" else F.col(f"_{'first' if c in kept else 'last'}.{c}")
+                           for c in CATALOG_COLUMNS), change.alias("change"))
+
+
 def erp_matches(products: DataFrame) -> DataFrame:
     """One ERP product per trimmed code: the highest id wins; null codes never match."""
     keyed = products.withColumn("_code_key", strip_unicode(F.col("code"))) \

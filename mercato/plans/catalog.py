@@ -17,6 +17,7 @@ from mercato.operators.similar import similar_items
 from mercato.schemas import CATALOG_COLUMNS, CROSSWALK_COLUMNS
 from mercato.session import materialize, new_run_dir
 from mercato.sources.tables import read_table
+from mercato.sources.vectors import VectorStore
 from mercato.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -131,60 +132,76 @@ def erp_crosswalk_update(spark: SparkSession, root: str) -> DataFrame:
     return updated
 
 
-def _clean_pull(rows: DataFrame) -> DataFrame:
-    """A pull as the catalog stores it: one row per variant, body as plain text."""
-    return ops.with_product_key(rows.dropDuplicates(["variant_id"])
-                                .withColumn("body_html", text_col(F.col("body_html"))))
+def catalog_vectors(table: VersionedTable, encoder: Encoder | None = None, dim: int = EMBEDDING_DIM) -> VectorStore:
+    """The vectors of a catalog table's product keys, stored beside it."""
+    return VectorStore(table.spark, f"{table.root}-vectors", encoder, dim)
 
 
-def sync_pull(table: VersionedTable, pull: DataFrame, encoder: Encoder | None = None,
-              dim: int = EMBEDDING_DIM) -> dict[str, int]:
-    """Bring the catalog table in step with one pull and commit it as a new version.
+def sync_pull(table: VersionedTable, pulls: DataFrame, encoder: Encoder | None = None, dim: int = EMBEDDING_DIM,
+              products: DataFrame | None = None) -> dict[str, int]:
+    """Bring the stored catalog in step with one or more pulls, and commit it as a new version.
 
-    The first pull creates the typed table with every row embedded.  Later pulls are
-    upserted: only new and changed rows are encoded, the rest carry their vector.  The
-    classified join is checkpointed so the encoder sees each row once.
+    The first sync creates the typed table.  Only product keys that were never stored are
+    encoded.  The ERP columns are filled anew from ``products``, if given.  Returns how many
+    variants were new and changed.
     """
-    incoming = _clean_pull(pull).select(*CATALOG_COLUMNS)
-    current = table.read()
-    if current is None:
-        first = incoming.withColumn("embedding", encode_column(F.col("product_key"),
-                                                               encoder, dim))
-        table.commit(first)
-        n = table.read().count()
-        return {"new": n, "changed": 0}
-    columns = [c for c in current.columns]
-    tagged = ops.classify_changes(incoming, current, html_columns=())
-    merged = materialize(tagged.select(
-        *ops.upsert_columns(tagged, columns, incoming_columns=set(incoming.columns)),
-        F.col("_status")), "catalog_changes")
-    encode = merged.filter(F.col("_status").isin(ops.NEW, ops.CHANGED))
-    keep = merged.filter(~F.col("_status").isin(ops.NEW, ops.CHANGED))
-    encoded = encode.withColumn("embedding", encode_column(F.col("product_key"), encoder, dim))
-    table.commit(encoded.unionByName(keep).drop("_status"))
-    counts = dict(merged.groupBy("_status").count().collect())
-    return {"new": counts.get(ops.NEW, 0), "changed": counts.get(ops.CHANGED, 0)}
-
-
-def catalog_sync(spark: SparkSession, root: str, encoder: Encoder | None = None) -> DataFrame:
-    """Whole job: apply every pull in order to an empty catalog table, then refresh the
-    ERP columns.  Pulls are few (one per run of the shop extract), so the loop over them
-    runs on the driver while each step is a distributed job."""
-    variants = _variants(spark, root)
-    table = VersionedTable(spark, f"{new_run_dir(spark, 'catalog_sync')}/catalog")
+    clean = ops.with_product_key(pulls.withColumn("body_html", text_col(F.col("body_html"))))
+    stored = table.read()
+    folded = materialize(ops.fold_pulls(stored, clean), "catalog_changes")
+    counts = dict(folded.groupBy("change").count().collect())
+    catalog_vectors(table, encoder, dim).add(folded.where(F.col("change").isin(ops.NEW, ops.CHANGED)), "product_key")
+    rows = folded.drop("change")
+    if products is not None:
+        rows = ops.sku_crosswalk(rows, products)
+    synced_to = pulls.select(F.max("pulled_at").alias("at"))
+    if stored is not None:
+        synced_to = synced_to.union(stored.select(F.max("synced_to"))).select(F.max("at"))
+    table.commit(rows.withColumn("synced_to", synced_to.scalar()))
+    return {change: counts.get(change, 0) for change in (ops.NEW, ops.CHANGED)}
+
+
+def catalog_sync(spark: SparkSession, root: str, encoder: Encoder | None = None, target: str | None = None) -> DataFrame:
+    """Whole job: bring an embedded catalog table in step with all pulls that it lacks, and
+    refresh its ERP columns.
+
+    ``target`` is the folder of the stored table, which the next run continues; without it, the
+    job starts an empty one.  All pulls are applied in one pass over the feed.
+    """
+    table = VersionedTable(spark, target or f"{new_run_dir(spark, 'catalog_sync')}/catalog")
+    pulls, stored = _variants(spark, root), table.read()
+    if stored is not None:
+        pulls = pulls.where(F.col("pulled_at") > stored.select(F.max("synced_to")).scalar())
+    counts = sync_pull(table, pulls, encoder, products=_products(spark, root))
+    synced = table.read()
+    log.info("catalog_sync %s unmatched=%d", counts, synced.filter(F.col("odoo_id").isNull()).count())
+    return catalog_vectors(table).attach(synced, "product_key").select(
+        *CATALOG_COLUMNS, "embedding", *[c for c, _ in CROSSWALK_COLUMNS])
+
+
+def catalog_daily_sync(spark: SparkSession, root: str, encoder: Encoder | None = None, target: str | None = None) -> DataFrame:
+    """Whole job: continue the stored catalog from one pull to the next, and report every run.
+
+    Runs apply the pulls in order, one each, and at last the latest pull again, which must
+    change nothing.  Pulls are few (one per run of the shop extract), so the driver loops over
+    them while each run is a distributed job.
+    """
+    variants, products = _variants(spark, root), _products(spark, root)
+    table = VersionedTable(spark, target or f"{new_run_dir(spark, 'catalog_daily_sync')}/catalog")
     # As text: a Python datetime would be compared in the machine's time zone.
-    moments = [r[0] for r in variants.select("pulled_at").distinct().orderBy("pulled_at")
-               .select(F.col("pulled_at").cast("string")).collect()]
+    pulls = list(map(tuple, variants.groupBy("pulled_at").agg(F.count_distinct("variant_id").alias("pulled")).orderBy("pulled_at")
+                     .select(F.col("pulled_at").cast("string"), "pulled").collect()))
     kind = variants.schema["pulled_at"].dataType
-    for moment in moments:
-        pull = variants.filter(F.col("pulled_at") == F.lit(moment).cast(kind))
-        counts = sync_pull(table, pull, encoder)
-        log.info("catalog_sync pull %s %s", moment, counts)
-    stored = table.read().drop(*[c for c, _ in CROSSWALK_COLUMNS])
-    table.commit(ops.erp_crosswalk_update(stored, _products(spark, root)))
-    synced = table.read()
-    log.info("catalog_sync unmatched=%d", synced.filter(F.col("odoo_id").isNull()).count())
-    return synced.select(*CATALOG_COLUMNS, "embedding", *[c for c, _ in CROSSWALK_COLUMNS])
+    runs, before = [], table.read().count() if table.exists() else 0
+    for run, (moment, pulled) in enumerate(pulls + pulls[-1:], 1):
+        counts = sync_pull(table, variants.where(F.col("pulled_at") == F.lit(moment).cast(kind)), encoder, products=products)
+        new, changed = counts[ops.NEW], counts[ops.CHANGED]
+        after, matched = table.read().agg(F.count("variant_id"), F.count("odoo_id")).first()
+        runs.append((run, moment, before, new, changed, pulled - new - changed, after, matched))
+        before = after
+        log.info("catalog_daily_sync run %d, pull %s: %s", run, moment, counts)
+    report = spark.createDataFrame(runs, "run int, pulled_at string, rows_before long, inserted long, changed long, "
+                                         "unchanged long, rows_after long, matched long")
+    return report.withColumn("pulled_at", F.col("pulled_at").cast(kind))
 
 
 def catalog_history(spark: SparkSession, root: str) -> DataFrame:
