@@ -46,24 +46,46 @@ def abbreviate_locations(df: DataFrame, column: str = "location",
     return df.withColumn(out, c)
 
 
-def stock_by_location(quants: DataFrame) -> DataFrame:
-    """Quantity per (internal_reference, product_id, tags, abbreviated location)."""
-    keys = ["internal_reference", "product_id", "tags"]
-    kept = quants.dropna(subset=keys)
-    short = abbreviate_locations(kept).drop("location").withColumnRenamed(
+STOCK_KEYS = ["internal_reference", "product_id", "tags"]
+
+
+def stock_by_location(quants: DataFrame, required: list[str] = STOCK_KEYS) -> DataFrame:
+    """Quantity per (internal_reference, product_id, tags, abbreviated location).
+
+    Rows that lack one of the ``required`` columns are left out.
+    """
+    short = abbreviate_locations(quants.dropna(subset=required)).drop("location").withColumnRenamed(
         "location_short", "location")
-    return (short.groupBy(*keys, "location")
+    return (short.groupBy(*STOCK_KEYS, "location")
             .agg(F.sum("quantity").cast(QTY).alias("quantity")))
 
 
-def location_matrix(long: DataFrame, locations: list[str] | None = None) -> DataFrame:
-    """The long stock table pivoted to one zero-filled column per location."""
-    keys = ["internal_reference", "product_id", "tags"]
-    if locations is None:
-        locations = sorted(r[0] for r in long.select("location").distinct().collect())
-    wide = long.groupBy(*keys).pivot("location", locations).agg(F.sum("quantity"))
-    zero = F.lit(0).cast(QTY)
-    return wide.select(*keys, *[F.coalesce(F.col(f"`{l}`"), zero).alias(l) for l in locations])
+def write_location_matrix(long: DataFrame, path: str) -> None:
+    """Write the long stock table as a matrix: one zero-filled column per location.
+
+    Column names can't tell locations apart that differ only in case, or name a missing one, so the
+    matrix under ``path``/matrix has numbered columns, and ``path``/locations names the
+    location of each.  There are as few locations as the business has places for stock.
+    """
+    spark = long.sparkSession
+    names = sorted((r[0] for r in long.select("location").distinct().collect()), key=lambda n: (n is None, n))
+    numbered = spark.createDataFrame([(f"location_{k}", n) for k, n in enumerate(names, 1)], "column string, location string")
+    numbered.coalesce(1).write.parquet(f"{path}/locations")
+    columns = [f"location_{k}" for k in range(1, len(names) + 1)]
+    cells = long.withColumnRenamed("location", "_name").join(
+        F.broadcast(numbered), F.col("_name").eqNullSafe(F.col("location")))
+    wide = cells.groupBy(*STOCK_KEYS).pivot("column", columns).agg(F.sum("quantity")) if names else long.select(*STOCK_KEYS)
+    wide.select(*STOCK_KEYS, *(F.coalesce(c, F.lit(0)).cast(QTY).alias(c) for c in columns)).write.parquet(f"{path}/matrix")
+
+
+def read_location_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of a written matrix, zeros included, each with its location's name."""
+    matrix, names = spark.read.parquet(f"{path}/matrix"), spark.read.parquet(f"{path}/locations")
+    columns = [c for c in matrix.columns if c not in STOCK_KEYS]
+    if not columns:
+        return matrix.select(*STOCK_KEYS, F.lit("").alias("location"), F.lit(0).cast(QTY).alias("quantity"))
+    return (matrix.unpivot(STOCK_KEYS, columns, "column", "quantity").join(F.broadcast(names), "column")
+            .select(*STOCK_KEYS, "location", "quantity"))
 
 
 def snapshot_rows(sheet: DataFrame, warehouses: list[str], as_of: str | None = None
@@ -91,15 +113,18 @@ def append_daily_snapshots(spark: SparkSession, path: str, sheet: DataFrame,
     """Append sheets to a date-partitioned stock history, rewriting only their dates.
 
     Each capture date of ``sheet`` is one day's sheet; ``as_of`` stamps an undated
-    sheet.  The history is read before it is rewritten: the merged rows are checkpointed
-    first, because a path cannot be overwritten while it is being read.  Loading the
-    same sheet again leaves the history as it was.
+    sheet.  A new history is written once.  Dates of a stored one are read before they are
+    rewritten: their merged rows are stored first, because a path cannot be overwritten while
+    it is being read.  Loading the same sheet again leaves the history as it was.
     """
     rows = snapshot_rows(sheet, warehouses, as_of)
     exists = path_exists(spark, path)
     history = spark.read.parquet(path) if exists else None
-    merged = materialize(merge_snapshot(history, rows, replace_day), "stock_snapshot")
-    writer = merged.write.partitionBy("date")
+    merged = merge_snapshot(history, rows, replace_day)
+    if exists:
+        merged = materialize(merged, "stock_snapshot")
+    # Rows of a date come together, so that each date gets few files.
+    writer = merged.hint("rebalance", "date").write.partitionBy("date")
     if exists:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

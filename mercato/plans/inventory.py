@@ -30,8 +30,7 @@ def stock_by_location(spark: SparkSession, root: str) -> DataFrame:
     quants = read_table(spark, root, "stock_quants",
                         ["internal_reference", "product_id", "tags", "location", "quantity"])
     long = materialize(ops.stock_by_location(quants), "stock_by_location")
-    out = new_run_dir(spark, "stock_by_location")
-    ops.location_matrix(long).write.mode("overwrite").parquet(f"{out}/matrix")
+    ops.write_location_matrix(long, new_run_dir(spark, "stock_by_location"))
     return long
 
 
@@ -142,8 +141,7 @@ def stock_history(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stock_history")
     quants = read_table(spark, root, "stock_quants",
                         ["internal_reference", "product_id", "tags", "location", "quantity"])
-    ops.location_matrix(materialize(ops.stock_by_location(quants), "stock_by_location")) \
-        .write.parquet(f"{run}/location_matrix")
+    ops.write_location_matrix(materialize(ops.stock_by_location(quants), "stock_by_location"), f"{run}/locations")
     parts = []
     for sheet, table, warehouses in (("finished_goods", "pt_stock_days", ops.PT_WAREHOUSES),
                                      ("materials", "material_stock_days",
@@ -161,13 +159,10 @@ def location_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Write the wide stock matrix, one zero-filled column per location, and return its cells."""
     quants = read_table(spark, root, "stock_quants",
                         ["internal_reference", "product_id", "tags", "location", "quantity"])
-    long = materialize(ops.stock_by_location(quants), "stock_by_location")
-    path = f"{new_run_dir(spark, 'location_matrix')}/matrix"
-    ops.location_matrix(long).write.parquet(path)
-    matrix = spark.read.parquet(path)
-    keys = ["internal_reference", "product_id", "tags"]
-    cells = [F.col(f"`{c}`") for c in matrix.columns if c not in keys]
-    return matrix.unpivot(keys, cells, "location", "quantity")
+    long = materialize(ops.stock_by_location(quants, ["internal_reference"]), "stock_by_location")
+    path = new_run_dir(spark, "location_matrix")
+    ops.write_location_matrix(long, path)
+    return ops.read_location_cells(spark, path)
 
 
 def _recently_sold(spark: SparkSession, root: str, as_of: str, days: int) -> DataFrame:
@@ -310,7 +305,7 @@ SELECT 'materials', sku, date, warehouse, quantity FROM ml
 """
 
 LOCATION_MATRIX_SQL = f"""
-WITH s AS ({STOCK_BY_LOCATION_SQL})
+WITH s AS ({STOCK_BY_LOCATION_SQL.replace(" AND product_id IS NOT NULL AND tags IS NOT NULL", "")})
 SELECT k.*, l.location, CAST(coalesce(s.quantity, 0) AS DECIMAL(18,4)) AS quantity
 FROM (SELECT DISTINCT internal_reference, product_id, tags FROM s) k
 CROSS JOIN (SELECT DISTINCT location FROM s) l
