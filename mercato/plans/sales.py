@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mercato.functions.dates import PARSED_TS_SQL
 from mercato.functions.text import strip_unicode
 from mercato.operators import sales as ops
+from mercato.operators.reconcile import compare_documents
 from mercato.schemas import LEDGER_NAMES, TABLES
 from mercato.session import materialize, new_run_dir, path_exists
 from mercato.sources.tables import read_table
@@ -143,8 +144,44 @@ def sales_incremental_load(spark: SparkSession, root: str, cutoff: str = INCREME
                 .select(F.max("salesInvoiceId")).first()[0])
         if last is not None:
             _append_documents(spark, root, headers.where(F.col("salesInvoiceId") <= last), target)
+    before = _sales_history(spark, root, target).count() if path_exists(spark, target) else 0
     append_new_sales(spark, root, target, as_of)
-    return _sales_history(spark, root, target).select(*LEDGER_NAMES)
+    history = _sales_history(spark, root, target).select(*LEDGER_NAMES)
+    log.info("sales_incremental_load before=%d after=%d", before, history.count())
+    return history
+
+
+def repair_sales_history(spark: SparkSession, root: str, target: str, as_of: str = INCREMENTAL_AS_OF) -> DataFrame:
+    """Whole job: make the sales history stored at ``target`` equal to the ERP again, and
+    return what was wrong: one row per document that is missing, changed or repeated.
+
+    Counts rows dated through ``as_of``.  Only months with findings are rewritten, and in
+    them documents without a finding keep their rows.  The repaired history is checked
+    again; a month that would be left without any rows can't be repaired and fails that check.
+    """
+    through = F.col("issuedDate") <= F.lit(as_of)
+    feed = materialize(ops.dedup_rows(ops.with_day_text(_erp_ledger(spark, root))).where(through), "ledger_feed")
+    stored = _sales_history(spark, root, target)
+    compare = lambda: compare_documents(
+        feed, _sales_history(spark, root, target).where(through).select(*LEDGER_NAMES), "salesInvoiceId", "issuedDate")
+    findings = materialize(compare(), "findings")
+
+    month = F.substring("issuedDate", 1, 7)
+    fed = feed.withColumn("issued_month", month)
+    wrong = findings.select("salesInvoiceId")
+    months = materialize(fed.select("salesInvoiceId", "issued_month").unionByName(stored.select("salesInvoiceId", "issued_month"))
+                         .join(wrong, "salesInvoiceId", "left_semi").select("issued_month").distinct(), "wrong_months")
+    right = stored.join(months, "issued_month", "left_semi")
+    right = right.where(through).join(wrong, "salesInvoiceId", "left_anti").unionByName(right.where(~through))
+    repaired = materialize(right.unionByName(fed.join(wrong, "salesInvoiceId", "left_semi")), "repaired")
+    (repaired.hint("rebalance", "issued_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("issued_month").parquet(target))
+
+    left = compare().count()
+    log.info("repair_sales_history %s left=%d", dict(findings.groupBy("finding").count().collect()), left)
+    if left:
+        raise RuntimeError(f"{left} documents still differ from the ERP")
+    return findings.select("salesInvoiceId", F.to_date("issuedDate").alias("date"), "finding", "feed_rows", "stored_rows")
 
 
 def quarantine_dates(spark: SparkSession, root: str) -> DataFrame:
