@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +24,22 @@ def header_field(header: str, name: str) -> Column:
     return F.when(found != "", found)
 
 
-def write_archive(records: DataFrame, path: str, least_bytes: int = 0) -> None:
+#: What a revisit has in common with the record it refers to.
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
+def write_archive(records: DataFrame, path: str, least_bytes: int = 0, date: str | None = None) -> None:
     """Write rows of (record_id long, uri, payload binary) under ``path`` as two tables.
 
     ``payloads`` holds each distinct payload once under its SHA-256.  ``headers`` holds each
     record's exact header text and the digest of its payload.  Of records with equal
     payloads of at least ``least_bytes`` bytes, the one with the largest id is a response
     and the others revisit it; smaller ones are all responses.  A null payload is empty,
-    line breaks in a URI become spaces.  Record ids must be unique and not null.
+    line breaks in a URI become spaces.  Rows that repeat an id are a record each, of the same
+    type; a row without an id is a response without one.  ``date`` is when the records were
+    captured, as 2025-01-31T12:00:00Z; by default now.
     """
+    date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = records.select(
         "record_id", F.regexp_replace(F.coalesce("uri", F.lit("")), r"[\r\n]+", " ").alias("uri"),
         F.coalesce("payload", F.lit(b"")).alias("payload"))
@@ -42,16 +51,18 @@ def write_archive(records: DataFrame, path: str, least_bytes: int = 0) -> None:
     revisit = (F.col("bytes") >= least_bytes) & (F.col("record_id") != F.col("keeper"))
     urn = lambda column: F.concat(F.lit("<urn:record:"), column, F.lit(">"))
     fields = [("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+              ("WARC-Date", F.lit(date)),
               ("WARC-Record-ID", urn(F.col("record_id"))),
               ("WARC-Target-URI", F.col("uri")),
               ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
+              ("WARC-Profile", F.when(revisit, PROFILE)),
               ("WARC-Refers-To", F.when(revisit, urn(F.col("keeper")))),
               ("Content-Length", F.when(revisit, 0).otherwise(F.col("bytes")).cast("string"))]
     lines = [F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")) for name, value in fields]
     header = F.concat_ws("", F.lit("WARC/1.1\r\n"), *lines, F.lit("\r\n"))
     known.select("record_id", "digest", header.alias("header")).write.parquet(f"{path}/headers")
 
-    (rows.join(keepers, F.col("record_id") == F.col("keeper")).select("digest", "payload")
+    (rows.select(F.sha2("payload", 256).alias("digest"), "payload").dropDuplicates(["digest"])
      .write.option("compression", "zstd").parquet(f"{path}/payloads"))
 
 

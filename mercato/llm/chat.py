@@ -39,7 +39,7 @@ class PartVisitor:
     tokens_per_page: int = 576
 
     def text(self, part: Column) -> tuple[Column, Column]:
-        return escape(F.coalesce(part["text"], F.lit(""))), F.lit(0)
+        return F.coalesce(part["text"], F.lit("")), F.lit(0)
 
     def image(self, part: Column) -> tuple[Column, Column]:
         rows, columns = (F.ceil(part[side] / self.patch_pixels) for side in ("height", "width"))
@@ -63,6 +63,19 @@ class PartVisitor:
         return out
 
 
+def content(parts: Column) -> Column:
+    """The text of a message's visited parts.
+
+    Neighbouring texts are joined before they are escaped, so that no control string can
+    arise where two of them meet.
+    """
+    return F.aggregate(
+        parts, F.struct(F.lit("").alias("done"), F.lit("").alias("open")),
+        lambda a, p: F.when(p["kind"].isNull(), F.struct(a["done"].alias("done"), F.concat(a["open"], p["text"]).alias("open")))
+        .otherwise(F.struct(F.concat(a["done"], escape(a["open"]), p["text"]).alias("done"), F.lit("").alias("open"))),
+        lambda a: F.concat(a["done"], escape(a["open"])))
+
+
 def format_conversations(messages: DataFrame, visitor: PartVisitor = PartVisitor(),
                          learn_from: str = "assistant") -> DataFrame:
     """One row per conversation from rows of (conv_id, turn, role, parts array<PART>).
@@ -80,7 +93,7 @@ def format_conversations(messages: DataFrame, visitor: PartVisitor = PartVisitor
     turns = (messages.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                              F.coalesce(parts, F.array()).alias("parts"))
              .select("conv_id", F.struct(
-                 "turn", "role", F.array_join("parts.text", "").alias("content"),
+                 "turn", "role", content(F.col("parts")).alias("content"),
                  F.filter("parts", lambda p: p["kind"].isNotNull()).alias("attachments")).alias("t"))
              .groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns")))
 

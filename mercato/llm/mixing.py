@@ -44,10 +44,15 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
                     F.least("limit", F.col("weight") * F.col("level")).alias("target")))
 
 
+def draw_by() -> Column:
+    """What fixes a document's draw: its id, or the hash of its text if it has none."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("draw_by")
+
+
 def copies_taken(seed: int) -> Column:
-    """Copies of a row that has its source's ``target`` and ``source_size``."""
+    """Copies of a row that has ``draw_by`` and its source's ``target`` and ``source_size``."""
     rate = F.coalesce(F.try_divide("target", F.col("source_size").cast("double")), F.lit(0.0))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    draw = F.pmod(F.xxhash64("draw_by", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
 
 
@@ -64,17 +69,17 @@ def mix_counts(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mos
     A source's rate is its target over its size.  Each document is taken floor(rate) times,
     and once more if a number that its id and ``seed`` fix falls below the fraction, so
     reruns agree and no row depends on another.  Sizes count words.  A source without words
-    has rate 0.  Rows that repeat an id are taken alike.
+    has rate 0.  Rows that repeat an id are taken alike, as are equal texts without an id.
     """
-    sizes = materialize(documents.select("doc_id", "source", word_count("text").alias("size")), "sizes")
-    return with_targets(sizes, sizes, weights, most).withColumn("copies", copies_taken(seed))
+    sizes = materialize(documents.select("doc_id", draw_by(), "source", word_count("text").alias("size")), "sizes")
+    return with_targets(sizes, sizes, weights, most).withColumn("copies", copies_taken(seed)).drop("draw_by")
 
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0,
                 seed: int = 17) -> DataFrame:
     """The mixed corpus: every row of ``documents`` as often as :func:`mix_counts` says."""
     columns = documents.columns
-    rows = documents.select(F.struct(*columns).alias("row"), "doc_id", "source")
+    rows = documents.select(F.struct(*columns).alias("row"), draw_by(), "source")
     sizes = documents.select("source", word_count("text").alias("size"))
     return (with_targets(rows, sizes, weights, most)
             .withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies_taken(seed).cast("int"))))

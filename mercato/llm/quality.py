@@ -67,13 +67,12 @@ class FollowTheRegularisedLeader:
         self.n[at] += squares
 
 
-def train(examples: DataFrame, bits: int = 18, most_examples: int = 8000, passes: int = 5,
-          seed: int = 5) -> np.ndarray:
-    """Weights from rows of (doc_id, text, label 0/1); the last one is the constant term.
+def train(examples: DataFrame, bits: int = 18, passes: int = 5, seed: int = 5) -> np.ndarray:
+    """Weights from rows of (text, label 0/1); the last one is the constant term.
 
-    The order of examples matters to this method, so one process learns from a sample of at
-    most ``most_examples`` rows, chosen by the hash of their ids.  Rows with a null label are
-    left out; without examples every weight is 0.
+    The order of examples matters to this method, so one process learns from all of them:
+    pass a bounded number of rows, as :func:`sample_examples` gives.  Rows with a null label
+    are left out; without examples every weight is 0.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,7 +83,8 @@ def train(examples: DataFrame, bits: int = 18, most_examples: int = 8000, passes
                  pa.array([c.astype(np.int32).tobytes() for _, c in rows], pa.binary())],
                 ["label", "at", "counts"])
 
-    rows = examples.mapInArrow(run, "label int, at binary, counts binary").collect()
+    labelled = examples.where("label is not null").select("text", F.col("label").cast("int").alias("label"))
+    rows = labelled.mapInArrow(run, "label int, at binary, counts binary").collect()
     model, order = FollowTheRegularisedLeader(bits), np.random.default_rng(seed)
     rows.sort(key=lambda r: (bytes(r["at"]), bytes(r["counts"]), r["label"]))
     for _ in range(passes):

@@ -43,6 +43,12 @@ class WordCachingEncoder:
                 self.ids.extend(encoding.ids)
                 self.ends.append(len(self.ids))
 
+    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same without splitting, for texts that leave no character free to split at."""
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [np.array([*encoding.ids, self.end_id], np.uint32) for encoding in found]
+        return np.concatenate(ids), np.array([len(i) for i in ids], np.int64)
+
     def encode(self, texts: list[str | None] | pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, each text followed by the end id, and each text's count."""
         if not len(texts):
@@ -52,8 +58,10 @@ class WordCachingEncoder:
         whole = pa.array(texts, pa.string()) if isinstance(texts, list) else texts
         whole = pa.chunked_array([whole]) if isinstance(whole, pa.Array) else whole
         whole = whole.cast(pa.large_string()).combine_chunks().fill_null("")
-        mark = next(c for c in map(chr, range(0xE000, 0xF900))  # a private character no text holds
-                    if not pc.any(pc.match_substring(whole, c)).as_py())
+        mark = next((c for c in map(chr, range(0xE000, 0xF900))  # a private character no text holds
+                    if not pc.any(pc.match_substring(whole, c)).as_py()), None)
+        if mark is None:
+            return self._encode_whole(whole.to_pylist())
         for start in STARTS:
             whole = pc.replace_substring_regex(whole, start, rf"\1{mark}\2")
         split = pc.split_pattern(whole, mark)
