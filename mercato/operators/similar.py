@@ -84,18 +84,20 @@ class Nearest:
         self.others = np.full((len(nodes), most), -1)
         self.similarity = np.full((len(nodes), most), -np.inf)
 
-    def meet(self, nodes: np.ndarray, vectors: np.ndarray) -> None:
+    def meet(self, nodes: np.ndarray, vectors: np.ndarray, at_once: int = 1024) -> None:
         """Choose by rough similarity, a few more than needed, then rank by the exact one."""
-        exact = _unit(vectors)
-        rough = self.rough @ exact.astype(np.float32).T
-        rough[self.nodes[:, None] == nodes] = -np.inf
-        kept = min(self.most + 6, len(nodes))
-        chosen = np.argpartition(-rough, kept - 1, axis=1)[:, :kept]
-        found = np.einsum("id,ikd->ik", self.exact, exact[chosen])
-        found[np.isneginf(np.take_along_axis(rough, chosen, axis=1))] = -np.inf
-        others, found = np.c_[self.others, nodes[chosen]], np.c_[self.similarity, found]
-        order = np.lexsort((others, -found), axis=1)[:, :self.most]
-        self.others, self.similarity = (np.take_along_axis(x, order, axis=1) for x in (others, found))
+        for k in range(0, len(nodes), at_once):
+            some, exact = nodes[k:k + at_once], _unit(vectors[k:k + at_once])
+            rough = self.rough @ exact.astype(np.float32).T
+            _, own, same = np.intersect1d(self.nodes, some, assume_unique=True, return_indices=True)
+            rough[own, same] = -np.inf
+            kept = min(self.most + 6, len(some))
+            chosen = np.argpartition(-rough, kept - 1, axis=1)[:, :kept]
+            found = np.stack([np.einsum("id,id->i", self.exact, exact[c]) for c in chosen.T], axis=1)
+            found[np.isneginf(np.take_along_axis(rough, chosen, axis=1))] = -np.inf
+            others, found = np.c_[self.others, some[chosen]], np.c_[self.similarity, found]
+            order = np.lexsort((others, -found), axis=1)[:, :self.most]
+            self.others, self.similarity = (np.take_along_axis(x, order, axis=1) for x in (others, found))
 
     def rows(self) -> pa.RecordBatch:
         at = np.isfinite(self.similarity)
@@ -158,15 +160,16 @@ def _reach(blocks: DataFrame, cells: DataFrame, pivots: dict[int, np.ndarray], m
     return reach
 
 
-def nearest_vectors(vectors: DataFrame, most: int, recall: float = 0.98, block_rows: int = 512,
-                    cell_rows: int = 1024, most_cells: int = 1024) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, most: int, recall: float = 0.98, block_rows: int = 8192,
+                    block_values: int = 1 << 22, cell_rows: int = 4096, most_cells: int = 1024) -> DataFrame:
     """The ``most`` nearest others of each vector: rows of node, other and similarity.
 
     ``vectors`` holds distinct usable ones as node and vector.  Vectors of a size gather in cells around
     pivots.  Each cell is compared with its nearest cells only: as many as hold the share
     ``recall`` of the true neighbours of a sample, which is compared with all vectors.  Vectors that
     form groups need few cells; vectors without any structure need most of them.  Cells are
-    dealt in blocks, so a large cell is many small units of work.
+    dealt in blocks of about ``block_rows`` vectors and at most ``block_values`` numbers, so a large
+    cell is many units of work that fit a task.
     """
     vectors = vectors.withColumn("size", F.size("vector"))
     counts = dict(vectors.groupBy("size").count().where(F.col("count") > 4 * cell_rows).collect())
@@ -178,7 +181,8 @@ def nearest_vectors(vectors: DataFrame, most: int, recall: float = 0.98, block_r
         pivots[size] = learn_pivots(_matrix(sample.column("vector").combine_chunks(), size), cells)
     schema = T.StructType([*vectors.schema.fields, T.StructField("cell", T.IntegerType())])
     cells = materialize(vectors.mapInArrow(_assign(pivots), schema), "cells")
-    members = cells.groupBy("size", "cell").count().withColumn("parts", F.ceil(F.col("count") / block_rows).cast("int"))
+    rows = F.greatest(F.lit(1), F.least(F.lit(block_rows), F.floor(block_values / F.col("size"))))
+    members = cells.groupBy("size", "cell").count().withColumn("parts", F.ceil(F.col("count") / rows).cast("int"))
     packed = (cells.join(members, ["size", "cell"])
               .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
               .select("size", "cell", "part", "node", "vector").groupBy("size", "cell", "part").applyInArrow(_pack, BLOCK))
