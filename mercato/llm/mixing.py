@@ -49,38 +49,53 @@ def draw_by() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("draw_by")
 
 
-def copies_taken(seed: int) -> Column:
+def copies_taken(seed: Column) -> Column:
     """Copies of a row that has ``draw_by`` and its source's ``target`` and ``source_size``."""
     rate = F.coalesce(F.try_divide("target", F.col("source_size").cast("double")), F.lit(0.0))
-    draw = F.pmod(F.xxhash64("draw_by", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    draw = F.pmod(F.xxhash64("draw_by", seed), F.lit(1 << 40)) / float(1 << 40)
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
 
 
-def with_targets(rows: DataFrame, sizes: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
-    # One row per source, written first so that Spark knows its size when it plans the join.
-    targets = materialize(source_targets(sizes, weights, most), "targets").withColumnRenamed("source", "_of")
-    return rows.join(targets, F.col("source").eqNullSafe(F.col("_of"))).drop("_of")
+def of_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add to each row what ``sources`` holds of its source, null included."""
+    return rows.join(sources.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of"))).drop("_of")
+
+
+def source_draws(sizes: DataFrame, weights: tuple[float, ...], most: float, seed: int, tries: int) -> DataFrame:
+    """(source, source_size, target, seed) from rows of (draw_by, source, size).
+
+    One pass adds up what each source would give under each of ``tries`` seeds; a source
+    gets the one that comes closest to its target.  Written, with a row per source, so that
+    Spark knows the size when it plans joins.
+    """
+    targets = materialize(source_targets(sizes, weights, most), "targets")
+    taken = of_source(sizes, targets).groupBy("source", "source_size", "target").agg(
+        *(F.sum(F.col("size") * copies_taken(F.lit(seed + k))).alias(f"taken_{k}") for k in range(tries)))
+    misses = F.array(*(F.struct(F.abs(F.col(f"taken_{k}") - F.col("target")).alias("miss"), F.lit(seed + k).alias("seed"))
+                       for k in range(tries)))
+    return materialize(taken.select("source", "source_size", "target", F.array_min(misses)["seed"].alias("seed")), "draws")
 
 
 def mix_counts(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0,
-               seed: int = 17) -> DataFrame:
+               seed: int = 17, tries: int = 32) -> DataFrame:
     """How often the mix takes each document: (doc_id, source, size, source_size, target, copies).
 
     A source's rate is its target over its size.  Each document is taken floor(rate) times,
-    and once more if a number that its id and ``seed`` fix falls below the fraction, so
-    reruns agree and no row depends on another.  Sizes count words.  A source without words
+    and once more if a number that its id and its source's seed fix falls below the fraction.
+    The seed is the best of ``tries`` from ``seed`` on, so that sources of few documents come
+    near their targets too; reruns agree.  Sizes count words.  A source without words
     has rate 0.  Rows that repeat an id are taken alike, as are equal texts without an id.
     """
     sizes = materialize(documents.select("doc_id", draw_by(), "source", word_count("text").alias("size")), "sizes")
-    return with_targets(sizes, sizes, weights, most).withColumn("copies", copies_taken(seed)).drop("draw_by")
+    drawn = of_source(sizes, source_draws(sizes, weights, most, seed, tries))
+    return drawn.withColumn("copies", copies_taken(F.col("seed"))).drop("draw_by", "seed")
 
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0,
-                seed: int = 17) -> DataFrame:
+                seed: int = 17, tries: int = 32) -> DataFrame:
     """The mixed corpus: every row of ``documents`` as often as :func:`mix_counts` says."""
-    columns = documents.columns
-    rows = documents.select(F.struct(*columns).alias("row"), draw_by(), "source")
-    sizes = documents.select("source", word_count("text").alias("size"))
-    return (with_targets(rows, sizes, weights, most)
-            .withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies_taken(seed).cast("int"))))
+    rows = documents.select(F.struct(*documents.columns).alias("row"), draw_by(), "source")
+    sizes = materialize(documents.select(draw_by(), "source", word_count("text").alias("size")), "sizes")
+    return (of_source(rows, source_draws(sizes, weights, most, seed, tries))
+            .withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies_taken(F.col("seed")).cast("int"))))
             .select("row.*"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from hashlib import sha256
 from itertools import compress
 
@@ -18,6 +19,26 @@ ADDED = ("kept string, n_words long, n_removed long, kept_sha256 string, "
          "spans array<struct<start:long,length:long>>")
 
 
+def without_words(text: str, spans: list[list[int]]) -> str:
+    """``text`` without the words that ``spans`` (first, one past the last) number.
+
+    All else stays as it is.  Of the white space on both sides of a gap, that with more line
+    breaks remains.
+    """
+    data = text.encode("utf-8", "surrogatepass")
+    places = [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", data)]
+    out, at = [], 0
+    for first, end in spans:
+        start = places[first - 1][1] if first else 0
+        follows = places[end][0] if end < len(places) else len(data)
+        before, after = data[start:places[first][0]], data[places[end - 1][1]:follows]
+        if first and (end == len(places) or after.count(b"\n") > before.count(b"\n")):
+            before = after
+        out += [data[at:start], before]
+        at = follows
+    return b"".join([*out, data[at:]]).decode("utf-8", "surrogatepass")
+
+
 class _Block:
     """The documents of one block in ascending order, and the hashes of their windows."""
 
@@ -90,7 +111,8 @@ def _keep_rest(width: int, buckets: int):
             spans = np.flatnonzero(np.diff(np.r_[False, removed, False])).reshape(-1, 2).tolist()
             kept = list(compress(words, ~removed)) if spans else words
             joined = b" ".join(kept)
-            text = joined.decode("utf-8", "surrogatepass") if spans else documents.column("text")[at].as_py()
+            text = documents.column("text")[at].as_py()
+            text = without_words(text, spans) if spans else text
             out.append((text, len(words), len(words) - len(kept), sha256(joined).hexdigest(),
                         [{"start": a, "length": b - a} for a, b in spans]))
         carried = documents.select(["doc_id", "carried"]).take(block.order)
@@ -110,8 +132,8 @@ def remove_repeated_windows(documents: DataFrame, width: int = 13, carry: tuple[
     """Remove each word that a window of ``width`` words covers if the same window also
     starts in a document with a smaller doc_id.
 
-    Returns doc_id; carried, a struct of the columns named in ``carry``; kept, the text without these words
-    (joined by one space, or as it was if nothing goes); n_words; n_removed; kept_sha256, of
+    Returns doc_id; carried, a struct of the columns named in ``carry``; kept, the text without these words,
+    its other lines as they were; n_words; n_removed; kept_sha256, of
     the kept words joined by one space; spans, the maximal runs of removed words.
 
     Documents go to blocks of neighbouring ids.  A block sends each distinct window hash
