@@ -12,7 +12,7 @@ SECTION = 8
 #: one of a few other letters and digits, or at the first blank or punctuation mark behind a
 #: character beyond ASCII.  So an edit moves only the borders next to it.  Where no such
 #: place comes within 400 characters, the passage ends there.
-PASSAGE = (r"[^\n]{1,400}?(?:(?<=[aeiouAEIOU02468][dgkmpDGKMP13579])"
+PASSAGE = (r"[^\n]{1,400}?(?:(?<=[aeiouAEIOU02468][dgkmpstDGKMPST13579])"
            r"|(?<=[^\x00-\x7F])[\p{Zs}\p{P}]|(?=\n|\z))|[^\n]{1,400}")
 
 
