@@ -102,8 +102,9 @@ def merge_snapshot(history: DataFrame | None, rows: DataFrame,
     """
     if history is None or replace_day:
         return rows.dropDuplicates()
-    days = rows.select("date").distinct()
-    stored = history.join(days, "date", "left_semi").select(*rows.columns)
+    days = [r[0] for r in rows.select("date").distinct().collect()]  # as many as the calendar has at most
+    touched = F.col("date").isin([day for day in days if day])
+    stored = history.where(touched | F.col("date").isNull() if None in days else touched).select(*rows.columns)
     return stored.unionByName(rows).dropDuplicates()
 
 
@@ -119,7 +120,7 @@ def append_daily_snapshots(spark: SparkSession, path: str, sheet: DataFrame,
     """
     rows = snapshot_rows(sheet, warehouses, as_of)
     exists = path_exists(spark, path)
-    history = spark.read.parquet(path) if exists else None
+    history = spark.read.schema(rows.schema).parquet(path) if exists else None
     merged = merge_snapshot(history, rows, replace_day)
     if exists:
         merged = materialize(merged, "stock_snapshot")

@@ -128,7 +128,7 @@ def stock_sheet_stream_history(spark: SparkSession, root: str, run: str | None =
     run = run or new_run_dir(spark, "stock_sheet_stream_history")
     ingest.ingest_stock_sheets(spark, ingest.landed_table(root, "pt_stock_days"), f"{run}/history",
                                f"{run}/checkpoint", TABLES["pt_stock_days"], PT_COLUMNS)
-    return spark.read.parquet(f"{run}/history")
+    return spark.read.schema(TABLES["pt_stock_days"]).parquet(f"{run}/history").select("sku", "date", *PT_COLUMNS)
 
 
 def stock_history(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from mercato.operators.inventory import MATERIAL_WAREHOUSES, PT_WAREHOUSES, snap
 from mercato.operators.orders import distinct_orders, flatten_orders
 from mercato.plans.sales import append_new_sales
 from mercato.session import new_run_dir, path_exists
+from mercato.sources.keyed_history import append_unseen
 from mercato.sources.tables import read_table
 
 
@@ -18,9 +19,7 @@ def append_new_shop_orders(spark: SparkSession, root: str, target: str, as_of: s
     orders = read_table(spark, root, "shop_orders")
     day = F.to_date(parse_iso8601(F.col("processed_at")))
     new = flatten_orders(distinct_orders(orders.where(day <= F.to_date(F.lit(as_of)))), with_date=True)
-    if path_exists(spark, target):
-        new = new.join(spark.read.parquet(target).select("order_id"), "order_id", "left_anti")
-    new.write.mode("append").parquet(target)
+    append_unseen(spark, target, new, "order_id")
 
 
 def append_new_stock(spark: SparkSession, sheet: DataFrame, warehouses: list[str], target: str,

@@ -11,6 +11,7 @@ from mercato.functions.dates import PARSED_TS_SQL
 from mercato.operators import orders as ops
 from mercato.schemas import TABLES
 from mercato.session import new_run_dir
+from mercato.sources import keyed_history
 from mercato.sources.tables import read_table
 from mercato.streaming import ingest
 
@@ -46,8 +47,9 @@ def shop_orders_backfill(spark: SparkSession, root: str, since_id: int = 0,
     The live feed's cursor lives in the streaming checkpoint and is not touched.
     """
     target = target or f"{new_run_dir(spark, 'shop_orders_backfill')}/history"
-    ops.backfill_orders(_orders(spark, root), since_id).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    rows = ops.backfill_orders(_orders(spark, root), since_id)
+    keyed_history.write_rows(rows, target, "order_id", mode="overwrite")
+    return keyed_history.read_rows(spark, target, rows.schema)
 
 
 def shop_order_history(spark: SparkSession, root: str, since_id: int = 0) -> DataFrame:
@@ -61,9 +63,9 @@ def shop_order_history(spark: SparkSession, root: str, since_id: int = 0) -> Dat
     history = shop_orders_backfill(spark, root, since_id, target)
     cursor = history.select(F.max("order_id")).first()[0]
     after = cursor if cursor is not None else since_id
-    ingest.append_new_orders(spark, ingest.landed_table(root, "shop_orders"), target,
-                             f"{run}/feed_checkpoint", TABLES["shop_orders"], after)
-    return spark.read.parquet(target)
+    ingest.ingest_shop_orders(spark, ingest.landed_table(root, "shop_orders"), target,
+                              f"{run}/feed_checkpoint", TABLES["shop_orders"], after_id=after, with_date=True)
+    return keyed_history.read_rows(spark, target, history.schema)
 
 
 def shop_orders_stream_ingest(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
@@ -75,7 +77,7 @@ def shop_orders_stream_ingest(spark: SparkSession, root: str, run: str | None =
     run = run or new_run_dir(spark, "shop_orders_stream_ingest")
     ingest.ingest_shop_orders(spark, ingest.landed_table(root, "shop_orders"), f"{run}/history",
                               f"{run}/checkpoint", TABLES["shop_orders"])
-    return spark.read.parquet(f"{run}/history")
+    return keyed_history.read_rows(spark, f"{run}/history", ops.flatten_orders(_orders(spark, root)).schema)
 
 
 # Reference SQL (DuckDB, over the tables as views) stating what the jobs return.

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.operators.inventory import append_daily_snapshots
 from mercato.operators.orders import flatten_orders
 from mercato.operators.sales import sales_lines
-from mercato.session import path_exists
+from mercato.sources.keyed_history import append_unseen
 
 
 def landed_table(root: str, name: str) -> str:
@@ -36,17 +39,39 @@ def _drain(stream: DataFrame, target: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _load_batches(stream: DataFrame, checkpoint: str, load: Callable[[DataFrame], None]) -> None:
+    """Give each batch to ``load`` until the landed input is drained.
+
+    The stream's cursor moves on only after a batch was loaded, so a batch comes again after
+    a failure; ``load`` must then add nothing twice.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read for its keys first, then written
+        try:
+            load(batch)
+        finally:
+            batch.unpersist()
+
+    query = (stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def ingest_shop_orders(spark: SparkSession, folder: str, target: str, checkpoint: str,
                        schema: T.StructType, pattern: str | None = None,
-                       max_files: int | None = None) -> None:
+                       max_files: int | None = None, after_id: int | None = None,
+                       with_date: bool = False) -> None:
     """Landed order pages to the flat history, each order id appended once ever.
 
-    The seen ids live in the checkpointed state store, so copies in later pages and
-    pages replayed after a restart add nothing; the file sink commits each batch once.
+    Copies in later pages and pages replayed after a restart add nothing: a batch is compared
+    with the stored ranges of ids that it touches, so the stream itself remembers no ids.
+    ``after_id`` leaves out orders up to that id.
     """
     orders = file_stream(spark, folder, schema, pattern, max_files)
-    flat = flatten_orders(orders).dropDuplicates(["order_id"])
-    _drain(flat, target, checkpoint)
+    if after_id is not None:
+        orders = orders.filter(F.col("id") > after_id)
+    _load_batches(flatten_orders(orders, with_date=with_date), checkpoint,
+                  lambda batch: append_unseen(spark, target, batch, "order_id"))
 
 
 def ingest_ledger_lines(spark: SparkSession, folder: str, headers: DataFrame, target: str,
@@ -60,33 +85,10 @@ def ingest_ledger_lines(spark: SparkSession, folder: str, headers: DataFrame, ta
 def ingest_stock_sheets(spark: SparkSession, folder: str, target: str, checkpoint: str,
                         schema: T.StructType, warehouses: list[str],
                         pattern: str | None = None, max_files: int | None = None) -> None:
-    """Sheet rows as they land, kept once per distinct row across all batches."""
-    rows = file_stream(spark, folder, schema, pattern, max_files)
-    kept = rows.select("sku", "date", *warehouses).dropDuplicates()
-    _drain(kept, target, checkpoint)
+    """Sheet rows as they land, kept once per distinct row across all batches.
 
-
-def append_new_orders(spark: SparkSession, folder: str, target: str, checkpoint: str,
-                      schema: T.StructType, after_id: int, pattern: str | None = None,
-                      max_files: int | None = None) -> None:
-    """Append flat orders (with dates) whose id exceeds ``after_id`` to a plain history.
-
-    Each batch is anti-joined with what the history already holds before it is
-    appended, so a batch replayed after a failure adds nothing; the stream's offsets,
-    the cursor, are committed only after the batch was written, and a failed write
-    stops the job.
+    The history is partitioned by date; a batch rewrites just the dates that it has rows of.
     """
-    orders = file_stream(spark, folder, schema, pattern, max_files)
-    flat = flatten_orders(orders.filter(F.col("id") > after_id), with_date=True)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["order_id"])
-        if path_exists(spark, target):
-            stored = spark.read.parquet(target).select("order_id")
-            fresh = fresh.join(stored, "order_id", "left_anti")
-        fresh.write.mode("append").parquet(target)
-
-    query = (flat.writeStream.foreachBatch(append)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    rows = file_stream(spark, folder, schema, pattern, max_files)
+    _load_batches(rows.select("sku", "date", *warehouses), checkpoint,
+                  lambda batch: append_daily_snapshots(spark, target, batch, warehouses))
