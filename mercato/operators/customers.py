@@ -230,3 +230,20 @@ def sorted_report(summary: DataFrame, entity: str = "id_customer") -> DataFrame:
     """Customers by descending monetary value (nulls last, ties by id) with positions."""
     ranked = ordered_running(summary.select(entity, "monetary"), monetary_order(entity))
     return ranked.select(F.col("position").cast("bigint"), entity, "monetary")
+
+
+def retention(purchases: DataFrame, entity: str = "id_customer", ts: str = "date_add") -> DataFrame:
+    """Share of customers who buy again, by the month of their first purchase.
+
+    One row per cohort and month in which any of it buys; month 0 has the whole cohort.
+    Purchases shrink to a customer's distinct months first, so windows see few rows each.
+    """
+    month = F.to_date(F.date_trunc("month", ts))
+    months = purchases.where(F.col(ts).isNotNull()).select(entity, month.alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy(entity))
+    since = F.months_between("month", "cohort").cast("int")
+    active = (months.withColumn("cohort", cohort).groupBy("cohort", since.alias("months_since"))
+              .agg(F.count("*").alias("active")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return (active.withColumn("customers", size)
+            .select("cohort", "months_since", "customers", "active", (F.col("active") / F.col("customers")).alias("share")))

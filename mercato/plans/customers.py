@@ -45,6 +45,11 @@ def valid_store_orders(spark: SparkSession, root: str) -> DataFrame:
         "id_order", "id_customer", "date_add", "total_products", "email")
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of web-store customers who buy again in each month after their first purchase."""
+    return ops.retention(valid_store_orders(spark, root))
+
+
 def customer_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return ops.customer_order_lines(*_inputs(spark, root))
 
@@ -142,6 +147,16 @@ FROM store_orders o JOIN store_customers c USING (id_customer)
 WHERE o.valid = 1 AND (c.email IS NULL OR c.email <> '{ops.HOUSE_EMAILS[0]}')
 """
 
+CUSTOMER_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT id_customer, date_trunc('month', date_add) AS month FROM ({VALID_STORE_ORDERS_SQL})
+           WHERE date_add IS NOT NULL),
+c AS (SELECT id_customer, min(month) AS cohort FROM m GROUP BY 1),
+n AS (SELECT cohort, count(*) AS customers FROM c GROUP BY 1)
+SELECT CAST(cohort AS DATE) AS cohort, CAST(date_diff('month', cohort, month) AS INT) AS months_since, customers,
+       count(*) AS active, count(*) / customers AS share
+FROM m JOIN c USING (id_customer) JOIN n USING (cohort) GROUP BY cohort, month, customers
+"""
+
 CUSTOMER_ORDER_LINES_SQL = """
 SELECT o.id_order, o.id_customer, o.date_add, o.total_products, c.firstname, c.lastname,
        c.email, k.product_name, k.category_name

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mercato.functions.dates import PARSED_TS_SQL
 from mercato.functions.text import strip_unicode
 from mercato.operators import inventory as ops
+from mercato.operators import stockouts
 from mercato.operators.sales import dated_units
 from mercato.schemas import QTY, TABLES
 from mercato.session import materialize, new_run_dir
@@ -119,6 +120,22 @@ def stockout_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/report")
 
 
+def stockout_daily_update(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Finished-goods stock-out rates with a Global row, continued from stored daily counts.
+
+    ``target`` holds the counts of earlier runs; only sheets from its last date on are read.
+    The default is a fresh folder.
+    """
+    target = target or new_run_dir(spark, "stockout_daily_update")
+    sheets = read_table(spark, root, "pt_stock_days", ["sku", "date", *PT_COLUMNS])
+    latest = stockouts.latest_counted(spark, target)
+    if latest:
+        sheets = sheets.where(F.col("date") >= F.lit(latest))
+    products = _products(spark, root)
+    stockouts.count_sheets(spark, target, sheets, products, ops.PT_WAREHOUSES)
+    return stockouts.rates_from_counts(spark, target, products, ops.FINISHED_GOODS_TAG, ops.PT_WAREHOUSES)
+
+
 def stock_sheet_stream_history(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Stream landed finished-goods sheet rows into a history of distinct rows.
 
@@ -200,6 +217,31 @@ def stock_cover(spark: SparkSession, root: str, as_of: str = "2024-12-31", days:
             .withColumn("days_of_cover", F.when(F.col("sold") > 0, cover)))
 
 
+def lost_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units each SKU probably failed to sell on days when every warehouse was out of it.
+
+    A SKU's mean sales on captured days with stock stand for those without.  The estimate is
+    null for a SKU that never was in stock, and 0 where returns outweigh sales.
+    """
+    def days(table: str, warehouses: list[str]) -> DataFrame:
+        held = F.greatest(*warehouses) if len(warehouses) > 1 else F.col(warehouses[0])
+        return read_table(spark, root, table, ["sku", "date", *warehouses]).select(
+            strip_unicode(F.col("sku")).alias("sku"), F.col("date").alias("day"), (held > 0).alias("held"))
+
+    captured = (days("pt_stock_days", PT_COLUMNS).unionByName(days("material_stock_days", MATERIAL_COLUMNS))
+                .where("sku <> '' and day is not null").groupBy("sku", "day")
+                .agg(F.coalesce(F.bool_or("held"), F.lit(False)).alias("held")))
+    units = dated_units(
+        read_table(spark, root, "erp_orders", ["salesInvoiceId", "docnumber", "issuedDate"]),
+        read_table(spark, root, "erp_order_lines", ["sale_order", "items_product_sku", "items_quantity"]))
+    sold = units.groupBy("sku", "day").agg(F.sum("quantity").alias("quantity"))
+    totals = captured.join(sold, ["sku", "day"], "left").groupBy("sku").agg(
+        F.count_if("held").alias("in_days"), F.count_if(~F.col("held")).alias("out_days"),
+        F.coalesce(F.sum(F.when(F.col("held"), F.col("quantity"))), F.lit(0)).cast(QTY).alias("sold"))
+    lost = F.col("out_days") * F.greatest(F.col("sold").cast("double"), F.lit(0.0)) / F.col("in_days")
+    return totals.withColumn("lost_units", F.when(F.col("in_days") > 0, lost))
+
+
 def material_requirements(spark: SparkSession, root: str, as_of: str = "2024-12-31", days: int = 90) -> DataFrame:
     """Materials needed to make again what was sold in the last ``days``, against stock.
 
@@ -331,6 +373,22 @@ SELECT *, CASE WHEN sold <= 0 THEN NULL WHEN on_hand < 0 THEN 0
                ELSE 90 * CAST(on_hand AS DOUBLE) / CAST(sold AS DOUBLE) END AS days_of_cover FROM b
 """
 
+LOST_SALES_SQL = f"""
+WITH stock AS (
+  SELECT trim(sku, '{_SPACES}') AS sku, date, greatest({", ".join(PT_COLUMNS)}) AS most FROM pt_stock_days
+  UNION ALL SELECT trim(sku, '{_SPACES}'), date, greatest({", ".join(MATERIAL_COLUMNS)}) FROM material_stock_days),
+days AS (SELECT sku, date, coalesce(max(most), 0) > 0 AS held FROM stock
+         WHERE sku <> '' AND date IS NOT NULL GROUP BY ALL),
+o AS (SELECT DISTINCT ON (salesInvoiceId) docnumber, {PARSED_TS_SQL.format(col="issuedDate")} AS ts FROM erp_orders),
+s AS (SELECT trim(items_product_sku, '{_SPACES}') AS sku, CAST(ts AS DATE) AS date, sum(items_quantity) AS q
+      FROM o JOIN erp_order_lines ON docnumber = sale_order GROUP BY ALL),
+t AS (SELECT sku, count(*) FILTER (held) AS in_days, count(*) FILTER (NOT held) AS out_days,
+             CAST(coalesce(sum(q) FILTER (held), 0) AS DECIMAL(18,4)) AS sold
+      FROM days LEFT JOIN s USING (sku, date) GROUP BY sku)
+SELECT *, CASE WHEN in_days = 0 THEN NULL WHEN sold < 0 THEN 0 ELSE out_days * CAST(sold AS DOUBLE) / in_days END AS lost_units
+FROM t
+"""
+
 _TEMPLATE_SQL = r"TRY_CAST(nullif(regexp_extract(product_tmpl_id, '^\[\s*(-?\d+)\s*[,\]]', 1), '') AS BIGINT)"
 MATERIAL_REQUIREMENTS_SQL = f"""
 WITH p AS (SELECT id, trim(code, '{_SPACES}') AS sku, {_TEMPLATE_SQL} AS template, {_TAG_SQL} AS tag FROM erp_products),

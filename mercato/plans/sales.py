@@ -7,11 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.dates import PARSED_TS_SQL
+from mercato.functions.dates import PARSED_TS_SQL, UNICODE_SPACES_SQL, parse_wallclock
 from mercato.functions.text import strip_unicode
 from mercato.operators import sales as ops
 from mercato.operators.reconcile import compare_documents
-from mercato.schemas import LEDGER_NAMES, TABLES
+from mercato.schemas import LEDGER_NAMES, QTY, TABLES
 from mercato.session import materialize, new_run_dir, path_exists
 from mercato.sources.tables import read_table
 from mercato.streaming import ingest
@@ -231,6 +231,34 @@ def sku_sales_matrices(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/long")
 
 
+def weekly_sales_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Each SKU's weekly units over both ERPs beside those of the same week a year earlier.
+
+    Weeks start on Monday and belong to their ISO year, so the days around New Year stay in
+    one week; the week a year earlier began 364 days before.  A SKU has a row for each week
+    in which it sold or had sold a year before, up to the last week with sales.
+    """
+    day = F.to_date(parse_wallclock(F.col("issuedDate")))
+    weekly = (unified_ledger(spark, root)
+              .select(strip_unicode(F.col("items_product_sku")).alias("sku"),
+                      F.to_date(F.date_trunc("week", day)).alias("week_start"), "items_quantity")
+              .where("sku <> '' and week_start is not null").groupBy("sku", "week_start")
+              .agg(F.coalesce(F.sum("items_quantity"), F.lit(0)).cast(QTY).alias("units")))
+    weekly = materialize(weekly, "weekly_units")
+    zero = F.lit(0).cast(QTY)
+    later = weekly.select("sku", F.date_add("week_start", 364).alias("week_start"), zero.alias("units"),
+                          F.col("units").alias("units_before"))
+    last = weekly.select(F.max("week_start")).scalar()
+    pairs = (weekly.withColumn("units_before", zero).unionByName(later.where(F.col("week_start") <= last))
+             .groupBy("sku", "week_start")
+             .agg(F.sum("units").cast(QTY).alias("units"), F.sum("units_before").cast(QTY).alias("units_before")))
+    before = F.col("units_before").cast("double")
+    return pairs.select(
+        "sku", "week_start", F.year(F.date_add("week_start", 3)).alias("iso_year"), F.weekofyear("week_start").alias("week"),
+        "units", "units_before",
+        F.when(before > 0, (F.col("units") - F.col("units_before")).cast("double") / before).alias("growth"))
+
+
 def monthly_sales_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return ops.monthly_sales_by_channel(unified_ledger(spark, root))
 
@@ -352,3 +380,20 @@ r AS (SELECT *, row_number() OVER (PARTITION BY sku ORDER BY documents DESC, oth
 SELECT sku, CAST(position AS INT) AS position, other_sku, documents,
        documents / (SELECT count(*) FROM k WHERE k.sku = r.sku) AS share FROM r WHERE position <= 5
 """
+
+WEEKLY_SALES_GROWTH_SQL = f"""
+WITH l AS (SELECT trim(items_product_sku, {UNICODE_SPACES_SQL}) AS sku,
+                  CAST(date_trunc('week', {_TS}) AS DATE) AS week_start, items_quantity
+           FROM ({UNIFIED_LEDGER_SQL})),
+w AS (SELECT sku, week_start, coalesce(sum(items_quantity), 0) AS units
+      FROM l WHERE sku <> '' AND week_start IS NOT NULL GROUP BY sku, week_start),
+k AS (SELECT sku, week_start FROM w UNION SELECT sku, week_start + 364 FROM w),
+j AS (SELECT k.sku, k.week_start, coalesce(a.units, 0) AS units, coalesce(b.units, 0) AS units_before
+      FROM k LEFT JOIN w a ON a.sku = k.sku AND a.week_start = k.week_start
+      LEFT JOIN w b ON b.sku = k.sku AND b.week_start = k.week_start - 364
+      WHERE k.week_start <= (SELECT max(week_start) FROM w))
+SELECT sku, week_start, CAST(isoyear(week_start) AS INT) AS iso_year, CAST(week(week_start) AS INT) AS week,
+       CAST(units AS DECIMAL(18,4)) AS units, CAST(units_before AS DECIMAL(18,4)) AS units_before,
+       CASE WHEN units_before > 0 THEN CAST(units - units_before AS DOUBLE) / CAST(units_before AS DOUBLE) END AS growth
+FROM j
+"""

@@ -64,6 +64,9 @@ CASES = [
     (inventory.stock_cover, inventory.STOCK_COVER_SQL),
     (sales.bought_together, sales.BOUGHT_TOGETHER_SQL),
     (inventory.material_requirements, inventory.MATERIAL_REQUIREMENTS_SQL),
+    (inventory.lost_sales, inventory.LOST_SALES_SQL),
+    (sales.weekly_sales_growth, sales.WEEKLY_SALES_GROWTH_SQL),
+    (customers.customer_retention, customers.CUSTOMER_RETENTION_SQL),
 ]
 
 TABLE_SETS = ["sf0.01", "odd"]
