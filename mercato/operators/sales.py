@@ -161,6 +161,17 @@ def with_day_text(ledger: DataFrame) -> DataFrame:
             .withColumn("issuedDate", day_text(F.col("_ts"))).drop("_ts"))
 
 
+def distinct_sales_lines(orders: DataFrame, lines: DataFrame, tasks: int) -> DataFrame:
+    """Distinct rows of :func:`sales_lines` whose date parses, dated as yyyy-MM-dd.
+
+    A ledger row holds all columns of its header and its line, so distinct headers and
+    distinct lines give distinct rows.  Both sides are dealt to ``tasks`` tasks by document
+    once, before the headers are repeated on their lines, and that serves the join too.
+    """
+    return sales_lines(dedup_rows(with_day_text(orders).repartition(tasks, "docnumber")),
+                       dedup_rows(lines.repartition(tasks, "sale_order")))
+
+
 def refresh_history(stored: DataFrame, feed: DataFrame, key: str = "salesInvoiceId",
                     full: bool = False) -> DataFrame:
     """Deduplicated stored history plus feed rows of documents not stored yet.

@@ -28,6 +28,9 @@ LEGACY_CUTOFF = "2022-01-01"
 INCREMENTAL_CUTOFF = "2024-07-01"
 INCREMENTAL_AS_OF = "2024-12-31"
 
+#: Lines that one task joins, to their headers or to each other, so that its memory doesn't grow with the tables.
+LINES_PER_TASK = 200_000
+
 
 def _erp_ledger(spark: SparkSession, root: str) -> DataFrame:
     orders = read_table(spark, root, "erp_orders", LEDGER_HEADER_COLUMNS)
@@ -96,11 +99,21 @@ def legacy_sales_refresh(spark: SparkSession, root: str, cutoff: str = LEGACY_CU
     return spark.read.parquet(f"{out}/history")
 
 
+def _tasks(stored: DataFrame) -> int:
+    """Tasks for a stored table's lines, which are counted from the files' footers."""
+    return max(stored.sparkSession.sparkContext.defaultParallelism, -(-stored.count() // LINES_PER_TASK))
+
+
+def _distinct_ledger(spark: SparkSession, root: str, headers: DataFrame) -> DataFrame:
+    """The ledger's distinct rows whose date parses, dated as yyyy-MM-dd."""
+    lines = read_table(spark, root, "erp_order_lines", LEDGER_LINE_COLUMNS)
+    return ops.distinct_sales_lines(headers.select(*LEDGER_HEADER_COLUMNS), lines, _tasks(lines))
+
+
 def _append_documents(spark: SparkSession, root: str, headers: DataFrame, target: str) -> None:
     """Join headers to their lines and append them, once each, to a history by month."""
-    lines = read_table(spark, root, "erp_order_lines", LEDGER_LINE_COLUMNS)
-    ledger = ops.dedup_rows(ops.with_day_text(ops.sales_lines(headers, lines)))
-    (ledger.withColumn("issued_month", F.substring("issuedDate", 1, 7))
+    (_distinct_ledger(spark, root, headers)
+     .withColumn("issued_month", F.substring("issuedDate", 1, 7))
      .hint("rebalance", "issued_month")  # few files per month, also for a large one
      .write.mode("append").partitionBy("issued_month").parquet(target))
 
