@@ -173,7 +173,8 @@ def repair_sales_history(spark: SparkSession, root: str, target: str, as_of: str
     again; a month that would be left without any rows can't be repaired and fails that check.
     """
     through = F.col("issuedDate") <= F.lit(as_of)
-    feed = materialize(ops.dedup_rows(ops.with_day_text(_erp_ledger(spark, root))).where(through), "ledger_feed")
+    headers = read_table(spark, root, "erp_orders", LEDGER_HEADER_COLUMNS)
+    feed = materialize(_distinct_ledger(spark, root, headers).where(through), "ledger_feed")
     stored = _sales_history(spark, root, target)
     compare = lambda: compare_documents(
         feed, _sales_history(spark, root, target).where(through).select(*LEDGER_NAMES), "salesInvoiceId", "issuedDate")

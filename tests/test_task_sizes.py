@@ -32,3 +32,16 @@ def test_ledger_rows_are_distinct_and_dealt_to_the_given_tasks(spark):
     found = Counter((r.docnumber, r.items_product_sku, r.issuedDate) for r in ledger.collect())
     assert found == Counter((f"D{k}", sku, "2024-01-02") for k in range(20) for sku in "ab")
     assert ledger.rdd.getNumPartitions() == 13
+
+
+def test_only_documents_that_differ_are_compared_by_row(spark, monkeypatch):
+    kept = {}
+    write = reconcile.materialize
+    monkeypatch.setattr(reconcile, "materialize", lambda df, label: kept.setdefault(label, write(df, label)))
+    schema = "id long, day string, v string"
+    feed = [(k, "2024-01-02", v) for k in range(50) for v in "ab"] + [(None, "2024-01-02", "a")]
+    stored = [r for r in feed if r[0] not in (3, None)] + [(4, "2024-01-02", "a"), (5, "2024-01-02", None)]
+    found = reconcile.compare_documents(spark.createDataFrame(feed, schema), spark.createDataFrame(stored, schema), "id", "day")
+    assert {(r.id, r.finding, r.feed_rows, r.stored_rows) for r in found.collect()} == {
+        (3, "missing", 2, 0), (None, "missing", 1, 0), (4, "repeated", 2, 3), (5, "changed", 2, 3)}
+    assert {r.key for r in kept["differing_documents"].collect()} == {3, None, 4, 5}
