@@ -293,15 +293,18 @@ def erp_lines_stream_ledger(spark: SparkSession, root: str, run: str | None = No
 def bought_together(spark: SparkSession, root: str, most: int = 5) -> DataFrame:
     """For each SKU, the ``most`` other SKUs that share the most ERP documents with it.
 
-    A SKU counts once per document.  Pairs form only within documents, and are summed
-    before they are ranked.
+    A SKU counts once per document.  Pairs form only within documents, in tasks of a bounded
+    number of lines; each is counted once and then stands for both of its SKUs.
     """
     lines = read_table(spark, root, "erp_order_lines", ["sale_order", "items_product_sku", "items_quantity"])
     held = materialize(
         lines.where("items_quantity > 0").select("sale_order", strip_unicode(F.col("items_product_sku")).alias("sku"))
         .where("sku <> ''").distinct(), "document_skus")
-    pairs = (held.join(held.withColumnRenamed("sku", "other_sku"), "sale_order").where("sku <> other_sku")
-             .groupBy("sku", "other_sku").agg(F.count(F.lit(1)).alias("documents")))
+    dealt = held.repartition(_tasks(held), "sale_order")
+    counts = (dealt.join(dealt.withColumnRenamed("sku", "other_sku"), "sale_order").where("sku < other_sku")
+              .groupBy("sku", "other_sku").agg(F.count(F.lit(1)).alias("documents")))
+    pair = lambda sku, other: F.struct(F.col(sku).alias("sku"), F.col(other).alias("other_sku"), "documents")
+    pairs = counts.select(F.inline(F.array(pair("sku", "other_sku"), pair("other_sku", "sku"))))
     best = Window.partitionBy("sku").orderBy(F.col("documents").desc(), "other_sku")
     return (pairs.withColumn("position", F.row_number().over(best)).where(F.col("position") <= most)
             .join(held.groupBy("sku").agg(F.count(F.lit(1)).alias("all")), "sku")

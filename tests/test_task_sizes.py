@@ -34,6 +34,22 @@ def test_ledger_rows_are_distinct_and_dealt_to_the_given_tasks(spark):
     assert ledger.rdd.getNumPartitions() == 13
 
 
+def test_pairs_in_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 5)
+    documents = {f"D{k}": {f"S{k % 7}", f"S{k % 5}", "S0", "é"} for k in range(40)}
+    lines = [{"id": 100 * k + n, "sale_order": d, "items_product_sku": f" {sku}", "items_quantity": 1}
+             for k, (d, skus) in enumerate(documents.items()) for n, sku in enumerate([*skus, "S0"])]
+    table(spark, "erp_order_lines", lines).write.parquet(str(tmp_path / "erp_order_lines.parquet"))
+    shared, held = defaultdict(Counter), Counter()
+    for skus in documents.values():
+        held.update(skus)
+        for sku, other in permutations(skus, 2):
+            shared[sku][other] += 1
+    expected = {(sku, place, other, n, n / held[sku]) for sku, others in shared.items()
+                for place, (other, n) in enumerate(sorted(others.items(), key=lambda o: (-o[1], o[0]))[:5], 1)}
+    assert {tuple(r) for r in sales.bought_together(spark, str(tmp_path)).collect()} == expected
+
+
 def test_only_documents_that_differ_are_compared_by_row(spark, monkeypatch):
     kept = {}
     write = reconcile.materialize
