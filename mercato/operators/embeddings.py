@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -50,6 +51,13 @@ class HashingEncoder:
         return out
 
 
+def _vectors(encoder: Encoder, texts: list[str | None], dim: int) -> np.ndarray:
+    vectors = np.asarray(encoder(texts), dtype=np.float32)
+    if vectors.shape != (len(texts), dim):
+        raise ValueError(f"encoder returned {vectors.shape}, expected ({len(texts)}, {dim})")
+    return vectors
+
+
 def encode_column(text: Column, encoder: Encoder | None = None,
                   dim: int = EMBEDDING_DIM) -> Column:
     """An array<float> column of ``dim`` values from ``encoder`` over Arrow batches."""
@@ -58,16 +66,28 @@ def encode_column(text: Column, encoder: Encoder | None = None,
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def _encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            texts = [None if pd.isna(t) else str(t) for t in batch]
-            vectors = np.asarray(enc(texts), dtype=np.float32)
-            if vectors.shape != (len(texts), dim):
-                raise ValueError(f"encoder returned {vectors.shape}, expected "
-                                 f"({len(texts)}, {dim})")
-            yield pd.Series(list(vectors))
+            yield pd.Series(list(_vectors(enc, [None if pd.isna(t) else str(t) for t in batch], dim)))
 
     return _encode(text)
 
 
+def encode_rows(df: DataFrame, key: str, text: str, encoder: Encoder | None = None,
+                dim: int = EMBEDDING_DIM, at_once: int = 256) -> DataFrame:
+    """Rows of ``key`` and ``vector``; a task holds the vectors of ``at_once`` texts only."""
+    enc = encoder or HashingEncoder(dim)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, at_once):
+                keys, texts = batch.slice(start, at_once).columns
+                values = pa.array(_vectors(enc, texts.to_pylist(), dim).ravel())
+                offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * dim)
+                yield pa.RecordBatch.from_arrays([keys, pa.ListArray.from_arrays(offsets, values)], [key, "vector"])
+
+    schema = T.StructType([df.schema[key], T.StructField("vector", T.ArrayType(T.FloatType()))])
+    return df.select(key, text).mapInArrow(run, schema)
+
+
 def embed_text(df: DataFrame, column: str, encoder: Encoder | None = None,
                dim: int = EMBEDDING_DIM, out: str = "embedding") -> DataFrame:
     """One vector per row of ``column``."""

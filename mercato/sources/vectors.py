@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators.embeddings import EMBEDDING_DIM, Encoder, encode_column
+from mercato.operators.embeddings import EMBEDDING_DIM, Encoder, encode_rows
 from mercato.session import materialize, path_exists
 
 
@@ -38,8 +38,7 @@ class VectorStore:
         missing = materialize(wanted.dropDuplicates(["digest"]), "texts_to_encode")
         count = missing.count()
         if count:
-            vectors = missing.select("digest", encode_column(F.col("text"), self.encoder, self.dim).alias("vector"))
-            vectors.write.mode("append").parquet(self.root)
+            encode_rows(missing, "digest", "text", self.encoder, self.dim).write.mode("append").parquet(self.root)
         return count
 
     def attach(self, rows: DataFrame, column: str, out: str = "embedding") -> DataFrame:

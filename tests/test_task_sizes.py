@@ -61,3 +61,12 @@ def test_only_documents_that_differ_are_compared_by_row(spark, monkeypatch):
     assert {(r.id, r.finding, r.feed_rows, r.stored_rows) for r in found.collect()} == {
         (3, "missing", 2, 0), (None, "missing", 1, 0), (4, "repeated", 2, 3), (5, "changed", 2, 3)}
     assert {r.key for r in kept["differing_documents"].collect()} == {3, None, 4, 5}
+
+
+def test_only_character_references_go_to_python(spark, capsys):
+    text = spark.createDataFrame([("&amp;&lt;a &notit; &#65;&#xe9 b &; & c&eacute",)], "t string").select(
+        html_to_clean_text(F.col("t")).alias("v"))
+    assert text.first().v == "&<a ¬it; Aé b &; & cé"
+    text.explain()
+    plan = capsys.readouterr().out
+    assert "decode(regexp_extract_all(" in plan
