@@ -70,3 +70,14 @@ def test_only_character_references_go_to_python(spark, capsys):
     text.explain()
     plan = capsys.readouterr().out
     assert "decode(regexp_extract_all(" in plan
+
+
+def test_nightly_sales_in_many_tasks(spark, data_dir, tmp_path, monkeypatch):
+    def stored(lines_per_task):
+        monkeypatch.setattr(sales, "LINES_PER_TASK", lines_per_task)
+        root, target = f"{data_dir}/sf0.001", str(tmp_path / str(lines_per_task))
+        for night in ("2024-11-30", "2024-12-31", "2024-12-31"):
+            sales.append_new_sales(spark, root, target, night)
+        return Counter(map(tuple, spark.read.parquet(target).collect()))
+
+    assert stored(100) == stored(1_000_000)
