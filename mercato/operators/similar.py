@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from mercato.session import materialize
+from mercato.session import arrow_batches, materialize
 
 NEAR = pa.schema([("node", pa.int64()), ("other", pa.int64()), ("similarity", pa.float64())])
 BLOCK = "size int, cell int, part int, nodes binary, vectors binary"
 
+#: Vectors that are worked on at once, so that what a task holds beside its blocks stays small.
+AT_ONCE = 1024
+
 #: Pivots are learned from so many vectors each, and recall is measured on so many vectors.
 SAMPLE_PER_CELL, RECALL_SAMPLE = 32, 512
 
@@ -54,7 +57,7 @@ def _assign(pivots: dict[int, np.ndarray]):
     """Give each vector the cell of its nearest pivot; sizes without pivots have one cell."""
 
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(start, AT_ONCE) for b in batches for start in range(0, b.num_rows, AT_ONCE)):
             sizes = batch.column("size").to_numpy(zero_copy_only=False)
             cells = np.zeros(len(sizes), np.int32)
             for size in set(sizes.tolist()) & pivots.keys():
@@ -84,20 +87,24 @@ class Nearest:
         self.others = np.full((len(nodes), most), -1)
         self.similarity = np.full((len(nodes), most), -np.inf)
 
-    def meet(self, nodes: np.ndarray, vectors: np.ndarray, at_once: int = 1024) -> None:
+    def meet(self, nodes: np.ndarray, vectors: np.ndarray) -> None:
         """Choose by rough similarity, a few more than needed, then rank by the exact one."""
-        for k in range(0, len(nodes), at_once):
-            some, exact = nodes[k:k + at_once], _unit(vectors[k:k + at_once])
-            rough = self.rough @ exact.astype(np.float32).T
-            _, own, same = np.intersect1d(self.nodes, some, assume_unique=True, return_indices=True)
-            rough[own, same] = -np.inf
-            kept = min(self.most + 6, len(some))
-            chosen = np.argpartition(-rough, kept - 1, axis=1)[:, :kept]
-            found = np.stack([np.einsum("id,id->i", self.exact, exact[c]) for c in chosen.T], axis=1)
-            found[np.isneginf(np.take_along_axis(rough, chosen, axis=1))] = -np.inf
-            others, found = np.c_[self.others, some[chosen]], np.c_[self.similarity, found]
-            order = np.lexsort((others, -found), axis=1)[:, :self.most]
-            self.others, self.similarity = (np.take_along_axis(x, order, axis=1) for x in (others, found))
+        for k in range(0, len(nodes), AT_ONCE):
+            some, exact = nodes[k:k + AT_ONCE], _unit(vectors[k:k + AT_ONCE])
+            for start in range(0, len(self.nodes), AT_ONCE):
+                self._rank(slice(start, start + AT_ONCE), some, exact)
+
+    def _rank(self, own: slice, some: np.ndarray, exact: np.ndarray) -> None:
+        rough = self.rough[own] @ exact.astype(np.float32).T
+        _, asking, same = np.intersect1d(self.nodes[own], some, assume_unique=True, return_indices=True)
+        rough[asking, same] = -np.inf
+        kept = min(self.most + 6, len(some))
+        chosen = np.argpartition(-rough, kept - 1, axis=1)[:, :kept]
+        found = np.stack([np.einsum("id,id->i", self.exact[own], exact[c]) for c in chosen.T], axis=1)
+        found[np.isneginf(np.take_along_axis(rough, chosen, axis=1))] = -np.inf
+        others, found = np.c_[self.others[own], some[chosen]], np.c_[self.similarity[own], found]
+        order = np.lexsort((others, -found), axis=1)[:, :self.most]
+        self.others[own], self.similarity[own] = (np.take_along_axis(x, order, axis=1) for x in (others, found))
 
     def rows(self) -> pa.RecordBatch:
         at = np.isfinite(self.similarity)
@@ -150,8 +157,9 @@ def _reach(blocks: DataFrame, cells: DataFrame, pivots: dict[int, np.ndarray], m
         sample = cells.where(F.col("size") == size).orderBy(F.xxhash64("node")).limit(RECALL_SAMPLE).toArrow()
         asked = {size: (sample.column("node").to_numpy(), _matrix(sample.column("vector").combine_chunks(), size))}
         best = Window.partitionBy("node").orderBy(F.desc("similarity"), "other")
-        true = (blocks.mapInArrow(_search_all(asked, most), from_arrow_schema(NEAR))
-                .withColumn("place", F.row_number().over(best)).where(F.col("place") <= most))
+        with arrow_batches(blocks.sparkSession, 1):
+            met = materialize(blocks.mapInArrow(_search_all(asked, most), from_arrow_schema(NEAR)), "sample_neighbours")
+        true = met.withColumn("place", F.row_number().over(best)).where(F.col("place") <= most)
         found = true.join(cells.select(F.col("node").alias("other"), F.col("cell").alias("other_cell")), "other").toPandas()
         cell_of = dict(zip(sample.column("node").to_pylist(), sample.column("cell").to_pylist()))
         order = np.argsort(np.argsort(-(own @ own.T), axis=1, kind="stable"), axis=1)
@@ -169,7 +177,8 @@ def nearest_vectors(vectors: DataFrame, most: int, recall: float = 0.98, block_r
     ``recall`` of the true neighbours of a sample, which is compared with all vectors.  Vectors that
     form groups need few cells; vectors without any structure need most of them.  Cells are
     dealt in blocks of about ``block_rows`` vectors and at most ``block_values`` numbers, so a large
-    cell is many units of work that fit a task.
+    cell is many units of work that fit a task.  Blocks reach Python one at a time, however many a
+    task compares.
     """
     vectors = vectors.withColumn("size", F.size("vector"))
     counts = dict(vectors.groupBy("size").count().where(F.col("count") > 4 * cell_rows).collect())
@@ -211,8 +220,10 @@ def nearest_vectors(vectors: DataFrame, most: int, recall: float = 0.98, block_r
     met = (blocks.join(asks, ["size", "cell"])
            .withColumns({"other": F.col("asking") != F.struct("size", "cell", "part"), "asking": F.to_json("asking")})
            .select("asking", "other", "size", "nodes", "vectors"))
-    return (met.repartition("asking").sortWithinPartitions("asking", "other")
+    near = (met.repartition("asking").sortWithinPartitions("asking", "other")
             .mapInArrow(_search_blocks(most), from_arrow_schema(NEAR)))
+    with arrow_batches(spark, 1):
+        return materialize(near, "neighbours")
 
 
 def similar_items(items: DataFrame, key: str, vector: str, most: int = 10, **index) -> DataFrame:

@@ -63,3 +63,25 @@ def test_odd_vectors(spark):
 
 def test_no_vectors(spark):
     assert similar.similar_items(spark.createDataFrame([], "id long, v array<float>"), "id", "v").collect() == []
+
+
+def test_blocks_reach_python_one_at_a_time(spark, monkeypatch):
+    def only_single(search):
+        def checked(*given):
+            run = search(*given)
+
+            def single(batches):
+                for batch in batches:
+                    assert batch.num_rows == 1
+                    yield batch
+
+            return lambda batches: run(single(batches))
+
+        return checked
+
+    for name in ("_search_all", "_search_blocks"):
+        monkeypatch.setattr(similar, name, only_single(getattr(similar, name)))
+    rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    table = spark.createDataFrame(list(enumerate(grouped(600, 20).tolist())), "sku long, v array<float>")
+    assert similar.similar_items(table, "sku", "v", 10, block_rows=16, cell_rows=100).count() == 6000
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == rows
