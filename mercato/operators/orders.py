@@ -72,9 +72,14 @@ def cart_summary(orders: DataFrame) -> DataFrame:
                          cart_text(F.col("line_items")).alias("cart"))
 
 
-def distinct_orders(orders: DataFrame, key: str = "id") -> DataFrame:
-    """One row per order id; delivered copies are identical, so any copy will do."""
-    return orders.dropDuplicates([key])
+def distinct_orders(orders: DataFrame, key: str = "id", tasks: int | None = None) -> DataFrame:
+    """One row per order id; delivered copies are identical, so any copy will do.
+
+    Whole orders are sorted for this, so they are first dealt by id, to ``tasks`` tasks if
+    given: a task that reads a large file must not sort all of it.
+    """
+    dealt = orders.repartition(tasks, key) if tasks else orders.repartition(key)
+    return dealt.dropDuplicates([key])
 
 
 def backfill_orders(orders: DataFrame, since_id: int = 0) -> DataFrame:

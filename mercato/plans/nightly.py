@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import parse_iso8601
-from mercato.operators.inventory import MATERIAL_WAREHOUSES, PT_WAREHOUSES, snapshot_rows
+from mercato.operators.inventory import MATERIAL_WAREHOUSES, PT_WAREHOUSES, snapshot_rows, unstored_rows
 from mercato.operators.orders import distinct_orders, flatten_orders
-from mercato.plans.sales import append_new_sales
+from mercato.plans.sales import append_new_sales, tasks_for
 from mercato.session import new_run_dir, path_exists
 from mercato.sources.keyed_history import append_unseen
 from mercato.sources.tables import read_table
@@ -18,17 +18,18 @@ def append_new_shop_orders(spark: SparkSession, root: str, target: str, as_of: s
     """Append each shop order processed through ``as_of`` whose id is not stored yet."""
     orders = read_table(spark, root, "shop_orders")
     day = F.to_date(parse_iso8601(F.col("processed_at")))
-    new = flatten_orders(distinct_orders(orders.where(day <= F.to_date(F.lit(as_of)))), with_date=True)
-    append_unseen(spark, target, new, "order_id")
+    due = distinct_orders(orders.where(day <= F.to_date(F.lit(as_of))), tasks=tasks_for(orders))
+    append_unseen(spark, target, flatten_orders(due, with_date=True), "order_id")
 
 
 def append_new_stock(spark: SparkSession, sheet: DataFrame, warehouses: list[str], target: str,
                      as_of: str) -> None:
     """Append the distinct sheet rows captured through ``as_of`` that are not stored yet."""
-    new = snapshot_rows(sheet.where(F.col("date") <= F.to_date(F.lit(as_of))), warehouses).distinct()
-    if path_exists(spark, target):
-        new = new.subtract(spark.read.parquet(target))
-    new.write.mode("append").parquet(target)
+    rows = snapshot_rows(sheet.where(F.col("date") <= F.to_date(F.lit(as_of))), warehouses)
+    stored = spark.read.parquet(target) if path_exists(spark, target) else None
+    tasks = tasks_for(sheet, stored) if stored is not None else tasks_for(sheet)
+    (unstored_rows(rows, stored, tasks).hint("rebalance")  # few files, also for a large sheet
+     .write.mode("append").parquet(target))
 
 
 def refresh_histories(spark: SparkSession, root: str, histories: str, as_of: str) -> list[tuple[str, int, int]]:

@@ -99,15 +99,16 @@ def legacy_sales_refresh(spark: SparkSession, root: str, cutoff: str = LEGACY_CU
     return spark.read.parquet(f"{out}/history")
 
 
-def _tasks(stored: DataFrame) -> int:
-    """Tasks for a stored table's lines, which are counted from the files' footers."""
-    return max(stored.sparkSession.sparkContext.defaultParallelism, -(-stored.count() // LINES_PER_TASK))
+def tasks_for(*stored: DataFrame) -> int:
+    """Tasks for the rows of stored tables, which are counted from the files' footers."""
+    rows = sum(table.count() for table in stored)
+    return max(stored[0].sparkSession.sparkContext.defaultParallelism, -(-rows // LINES_PER_TASK))
 
 
 def _distinct_ledger(spark: SparkSession, root: str, headers: DataFrame) -> DataFrame:
     """The ledger's distinct rows whose date parses, dated as yyyy-MM-dd."""
     lines = read_table(spark, root, "erp_order_lines", LEDGER_LINE_COLUMNS)
-    return ops.distinct_sales_lines(headers.select(*LEDGER_HEADER_COLUMNS), lines, _tasks(lines))
+    return ops.distinct_sales_lines(headers.select(*LEDGER_HEADER_COLUMNS), lines, tasks_for(lines))
 
 
 def _append_documents(spark: SparkSession, root: str, headers: DataFrame, target: str) -> None:
@@ -300,7 +301,7 @@ def bought_together(spark: SparkSession, root: str, most: int = 5) -> DataFrame:
     held = materialize(
         lines.where("items_quantity > 0").select("sale_order", strip_unicode(F.col("items_product_sku")).alias("sku"))
         .where("sku <> ''").distinct(), "document_skus")
-    dealt = held.repartition(_tasks(held), "sale_order")
+    dealt = held.repartition(tasks_for(held), "sale_order")
     counts = (dealt.join(dealt.withColumnRenamed("sku", "other_sku"), "sale_order").where("sku < other_sku")
               .groupBy("sku", "other_sku").agg(F.count(F.lit(1)).alias("documents")))
     pair = lambda sku, other: F.struct(F.col(sku).alias("sku"), F.col(other).alias("other_sku"), "documents")

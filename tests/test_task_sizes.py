@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from mercato.functions.text import html_to_clean_text
 from mercato.operators import reconcile
+from mercato.operators.inventory import unstored_rows
+from mercato.operators.orders import distinct_orders
 from mercato.operators import sales as ops
 from mercato.plans import sales
 from mercato.schemas import TABLES
@@ -81,3 +83,15 @@ def test_nightly_sales_in_many_tasks(spark, data_dir, tmp_path, monkeypatch):
         return Counter(map(tuple, spark.read.parquet(target).collect()))
 
     assert stored(100) == stored(1_000_000)
+
+
+def test_repeats_of_orders_and_stock_rows_are_removed_in_the_given_tasks(spark):
+    orders = distinct_orders(spark.createDataFrame([(k % 40, "order") for k in range(100)], "id long, name string"), tasks=13)
+    assert sorted(r.id for r in orders.collect()) == list(range(40))
+    assert orders.rdd.getNumPartitions() == 13
+    sheet = spark.createDataFrame([("a", 1), ("a", 1), ("a", None), (None, None), ("b", 2), ("b", 2), (None, 3)], "sku string, stock int")
+    stored = spark.createDataFrame([("a", 1), (None, None), ("c", 4)], "sku string, stock int")
+    for held, new in ((None, {("a", 1), ("a", None), (None, None), ("b", 2), (None, 3)}), (stored, {("a", None), ("b", 2), (None, 3)})):
+        found = unstored_rows(sheet, held, 13)
+        assert Counter(map(tuple, found.collect())) == Counter(new)
+        assert found.rdd.getNumPartitions() == 13
